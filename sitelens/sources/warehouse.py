@@ -1,0 +1,198 @@
+"""Stored reporting tables: ORC with Snappy under a shared warehouse folder.
+
+Each table is a folder of immutable versions plus a commit log::
+
+    <base>/<table>/v=<version>/part-*.orc     one complete copy of the table
+    <base>/<table>/_commits/part-*.json       one entry per published version
+
+``replace`` writes a new version folder and only then appends its commit
+entry, so readers see the previous contents until the new copy is complete and
+never a mix or an empty table. Because a version is never rewritten, a plan may
+read a table and publish its replacement in the same step. Partitioned tables
+(``overwrite_partitions``) use Spark's dynamic partition overwrite instead.
+
+Older versions are left in place; pruning them is a storage-retention policy
+outside this library.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import time
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from sitelens.schemas import TableSchema
+
+_COMMIT = T.StructType(
+    [
+        T.StructField("version", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("committed_at", T.TimestampNTZType()),
+        T.StructField("run", T.StringType()),
+    ]
+)
+_STEP = T.StructType(
+    [
+        T.StructField("run", T.StringType()),
+        T.StructField("step", T.StringType()),
+        T.StructField("table", T.StringType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("done_at", T.TimestampNTZType()),
+    ]
+)
+
+
+class Warehouse:
+    """A set of stored tables under ``<location>/<database>``.
+
+    ``location`` defaults to the session's ``spark.sql.warehouse.dir``, which on
+    a cluster names shared storage.
+    """
+
+    def __init__(
+        self, spark: SparkSession, location: str | None = None, database: str = "sitelens"
+    ):
+        self.spark = spark
+        base = location or spark.conf.get("spark.sql.warehouse.dir")
+        if base.startswith("file:"):
+            base = base[len("file:"):]
+        self.base = f"{base.rstrip('/')}/{database}"
+
+    # -- versioned tables -------------------------------------------------
+    def path(self, table: str) -> str:
+        return f"{self.base}/{table}"
+
+    def _commits(self, table: str) -> DataFrame:
+        return self.spark.read.schema(_COMMIT).json(f"{self.path(table)}/_commits")
+
+    def current(self, table: str) -> tuple[int, str] | None:
+        """(version, folder) of the latest published version, or None."""
+        try:
+            row = (
+                self._commits(table)
+                .orderBy(F.desc("version"), F.desc("committed_at"))
+                .select("version", "path")
+                .first()
+            )
+        except Exception as err:  # no commit folder yet
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return None
+            raise
+        return (row["version"], row["path"]) if row else None
+
+    def exists(self, table: str) -> bool:
+        return self.current(table) is not None
+
+    def read(self, table: str) -> DataFrame:
+        cur = self.current(table)
+        if cur is None:
+            raise FileNotFoundError(f"table {table!r} has no published version")
+        return self.spark.read.orc(cur[1])
+
+    def read_version(self, table: str, version: int) -> DataFrame:
+        rows = self._commits(table).where(F.col("version") == version).select("path").first()
+        if rows is None:
+            raise FileNotFoundError(f"table {table!r} has no version {version}")
+        return self.spark.read.orc(rows["path"])
+
+    def replace(
+        self,
+        df: DataFrame,
+        table: str,
+        schema: TableSchema | None = None,
+        run: str | None = None,
+    ) -> tuple[int, str]:
+        """Publish ``df`` as the new contents of ``table``.
+
+        Returns (version, folder) of the published copy.
+
+        With ``schema`` the rows are conformed first: columns ordered and cast,
+        text cut to the declared widths.
+        """
+        from sitelens.operators.core import conform
+
+        out = conform(df, schema) if schema is not None else df
+        version = time.time_ns() // 1000
+        folder = f"{self.path(table)}/v={version}-{uuid.uuid4().hex[:8]}"
+        (
+            out.write.mode("errorifexists")
+            .format("orc")
+            .option("compression", "snappy")
+            .save(folder)
+        )
+        entry = [(version, folder, dt.datetime.now(), run)]
+        (
+            self.spark.createDataFrame(entry, _COMMIT)
+            .coalesce(1)
+            .write.mode("append")
+            .json(f"{self.path(table)}/_commits")
+        )
+        return version, folder
+
+    def replace_and_read(
+        self, df: DataFrame, table: str, schema: TableSchema | None = None
+    ) -> DataFrame:
+        """Publish ``df`` and return the rows of the published copy."""
+        _, folder = self.replace(df, table, schema)
+        return self.spark.read.orc(folder)
+
+    # -- partitioned tables -----------------------------------------------
+    def overwrite_partitions(self, df: DataFrame, table: str, partition_by: str) -> None:
+        """Replace only the partitions of ``partition_by`` present in ``df``."""
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_by)
+            .format("orc")
+            .option("compression", "snappy")
+            .save(self.path(table))
+        )
+
+    def read_partitioned(self, table: str, schema: T.StructType | None = None) -> DataFrame:
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.orc(self.path(table))
+
+    def has_data(self, table: str) -> bool:
+        try:
+            self.spark.read.orc(self.path(table)).schema
+            return True
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return False
+            raise
+
+    # -- job progress -----------------------------------------------------
+    def _steps_path(self, job: str) -> str:
+        return f"{self.base}/_jobs/{job}"
+
+    def record_step(self, job: str, run: str, step: str, table: str, version: int) -> None:
+        """Note that ``step`` of ``run`` published ``version`` of ``table``."""
+        entry = [(run, step, table, version, dt.datetime.now())]
+        (
+            self.spark.createDataFrame(entry, _STEP)
+            .coalesce(1)
+            .write.mode("append")
+            .json(self._steps_path(job))
+        )
+
+    def completed_steps(self, job: str, run: str) -> dict[str, tuple[str, int]]:
+        """Steps of ``run`` already recorded: step -> (table, version)."""
+        try:
+            rows = (
+                self.spark.read.schema(_STEP)
+                .json(self._steps_path(job))
+                .where(F.col("run") == run)
+                .select("step", "table", "version")
+                .collect()
+            )
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return {}
+            raise
+        return {r["step"]: (r["table"], r["version"]) for r in rows}
