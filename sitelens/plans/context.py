@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
@@ -23,13 +22,37 @@ def default_database(root: str) -> str:
     return f"sitelens_{tag}"
 
 
-@dataclass
 class Run:
-    spark: SparkSession
-    root: str
-    params: RunParams
-    tables: Tables
-    warehouse: Warehouse
+    """Inputs under ``root``, run parameters and the target warehouse.
+
+    Parameters not given are resolved from the loads in ``site_events`` on
+    first use, so reports that need none never pay for it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        params: RunParams | None = None,
+        warehouse: Warehouse | None = None,
+    ):
+        self.spark = spark
+        self.root = root
+        self.tables = Tables(spark, root)
+        self._params = params
+        self._warehouse = warehouse
+
+    @property
+    def params(self) -> RunParams:
+        if self._params is None:
+            self._params = RunParams.from_loads(self.tables.site_events)
+        return self._params
+
+    @property
+    def warehouse(self) -> Warehouse:
+        if self._warehouse is None:
+            self._warehouse = Warehouse(self.spark, database=default_database(self.root))
+        return self._warehouse
 
 
 def open_run(
@@ -38,9 +61,4 @@ def open_run(
     params: RunParams | None = None,
     warehouse: Warehouse | None = None,
 ) -> Run:
-    tables = Tables(spark, root)
-    if params is None:
-        params = RunParams.from_loads(tables.site_events)
-    if warehouse is None:
-        warehouse = Warehouse(spark, database=default_database(root))
-    return Run(spark, root, params, tables, warehouse)
+    return Run(spark, root, params, warehouse)
