@@ -105,6 +105,7 @@ class Warehouse:
         table: str,
         schema: TableSchema | None = None,
         run: str | None = None,
+        partition_by: str | None = None,
     ) -> tuple[int, str]:
         """Publish ``df`` as the new contents of ``table``.
 
@@ -118,12 +119,10 @@ class Warehouse:
         out = conform(df, schema) if schema is not None else df
         version = time.time_ns() // 1000
         folder = f"{self.path(table)}/v={version}-{uuid.uuid4().hex[:8]}"
-        (
-            out.write.mode("errorifexists")
-            .format("orc")
-            .option("compression", "snappy")
-            .save(folder)
-        )
+        writer = out.write.mode("errorifexists").format("orc").option("compression", "snappy")
+        if partition_by is not None:
+            writer = writer.partitionBy(partition_by)
+        writer.save(folder)
         entry = [(version, folder, dt.datetime.now(), run)]
         (
             self.spark.createDataFrame(entry, _COMMIT)
