@@ -123,13 +123,7 @@ class Warehouse:
         if partition_by is not None:
             writer = writer.partitionBy(partition_by)
         writer.save(folder)
-        entry = [(version, folder, dt.datetime.now(), run)]
-        (
-            self.spark.createDataFrame(entry, _COMMIT)
-            .coalesce(1)
-            .write.mode("append")
-            .json(f"{self.path(table)}/_commits")
-        )
+        self._commit(table, version, folder, run)
         return version, folder
 
     def replace_and_read(
@@ -139,6 +133,29 @@ class Warehouse:
         _, folder = self.replace(df, table, schema)
         return self.spark.read.orc(folder)
 
+    def _commit(self, table: str, version: int, folder: str, run: str | None) -> None:
+        entry = [(version, folder, dt.datetime.now(), run)]
+        (
+            self.spark.createDataFrame(entry, _COMMIT)
+            .coalesce(1)
+            .write.mode("append")
+            .json(f"{self.path(table)}/_commits")
+        )
+
+    def promote(self, source: str, target: str, run: str | None = None) -> tuple[int, str]:
+        """Publish the current version of ``source`` as the contents of ``target``.
+
+        No data is copied: one commit entry makes the complete staged copy the
+        target's current version, so readers of ``target`` switch from the
+        previous contents to the new ones in one step.
+        """
+        cur = self.current(source)
+        if cur is None:
+            raise FileNotFoundError(f"table {source!r} has no published version")
+        version = time.time_ns() // 1000
+        self._commit(target, version, cur[1], run)
+        return version, cur[1]
+
     # -- partitioned tables -----------------------------------------------
     def overwrite_partitions(self, df: DataFrame, table: str, partition_by: str) -> None:
         """Replace only the partitions of ``partition_by`` present in ``df``."""
