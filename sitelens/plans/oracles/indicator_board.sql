@@ -1,0 +1,16 @@
+WITH parts AS (
+  SELECT project_id, 'mvr' AS ind, kpi_rag FROM (<<mvr_aging_kpi>>)
+  UNION ALL SELECT project_id, 'change_orders', kpi_rag FROM (<<co_status_kpi>>)
+  UNION ALL SELECT project_number, 'payments', kpi_rag FROM (<<investigator_payments_kpi>>)
+  UNION ALL SELECT project_id, 'query_aging', kpi_rag FROM (<<query_aging_kpi>>)
+  UNION ALL SELECT project_id, 'data_entry', kpi_rag FROM (<<site_data_entry_kpi>>)
+),
+lv AS (SELECT project_id, ind, CASE kpi_rag WHEN 'GREEN' THEN 1 WHEN 'AMBER' THEN 2 WHEN 'RED' THEN 3 WHEN 'RAW' THEN 3 END AS lv
+       FROM parts WHERE project_id IS NOT NULL)
+SELECT project_id,
+  CASE max(lv) FILTER (WHERE ind = 'mvr') WHEN 1 THEN 'GREEN' WHEN 2 THEN 'AMBER' WHEN 3 THEN 'RED' END AS mvr,
+  CASE max(lv) FILTER (WHERE ind = 'change_orders') WHEN 1 THEN 'GREEN' WHEN 2 THEN 'AMBER' WHEN 3 THEN 'RED' END AS change_orders,
+  CASE max(lv) FILTER (WHERE ind = 'payments') WHEN 1 THEN 'GREEN' WHEN 2 THEN 'AMBER' WHEN 3 THEN 'RED' END AS payments,
+  CASE max(lv) FILTER (WHERE ind = 'query_aging') WHEN 1 THEN 'GREEN' WHEN 2 THEN 'AMBER' WHEN 3 THEN 'RED' END AS query_aging,
+  CASE max(lv) FILTER (WHERE ind = 'data_entry') WHEN 1 THEN 'GREEN' WHEN 2 THEN 'AMBER' WHEN 3 THEN 'RED' END AS data_entry
+FROM lv GROUP BY project_id

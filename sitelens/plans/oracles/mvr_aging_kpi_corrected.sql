@@ -1,0 +1,22 @@
+WITH d AS (<<site_detail>>), p AS (SELECT max(last_processed_date) AS b, CAST(max(last_processed_date) AS DATE) AS t FROM site_events), cal AS (SELECT CAST(g.d AS DATE) AS day, dayofweek(g.d) AS dow FROM generate_series(TIMESTAMP '2015-01-01', TIMESTAMP '2035-12-31', INTERVAL 1 DAY) g(d)),
+v AS (
+  SELECT project_id, event_type, visit_id, min(CAST(visit_end_date AS DATE)) AS end_day FROM d
+  WHERE event_type IN ('COV', 'IMV', 'PSSV', 'SIV', 'SMC') AND visit_end_date IS NOT NULL
+    AND report_completion_date IS NULL AND project_id IS NOT NULL AND visit_id IS NOT NULL
+  GROUP BY project_id, event_type, visit_id
+),
+aged AS (
+  SELECT v.*, (SELECT count(*) FROM cal WHERE cal.day BETWEEN v.end_day AND p.t AND cal.dow NOT IN (0, 6)) AS age
+  FROM v, p
+),
+pp AS (
+  SELECT project_id, count(*) AS outstanding,
+         count(*) FILTER (WHERE age > CASE WHEN event_type = 'SMC' THEN 7 ELSE 10 END) AS overdue,
+         coalesce(max(age), 0) AS oldest
+  FROM aged GROUP BY project_id
+)
+SELECT project_id,
+  CASE WHEN overdue = 0 THEN 'GREEN'
+       WHEN oldest <= 19 AND overdue * 100.0 / outstanding < 25 THEN 'AMBER' ELSE 'RED' END AS kpi_rag,
+  overdue * 100.0 / outstanding AS value, p.b AS last_processed_date
+FROM pp, p

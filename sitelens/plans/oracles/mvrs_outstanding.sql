@@ -1,0 +1,6 @@
+WITH d AS (<<site_detail>>)
+SELECT project_id, event_type, count(visit_id) AS mvrs_outstanding
+FROM d
+WHERE event_type IN ('COV', 'IMV', 'PSSV', 'SIV', 'SMC')
+  AND visit_end_date IS NOT NULL AND report_completion_date IS NULL
+GROUP BY project_id, event_type

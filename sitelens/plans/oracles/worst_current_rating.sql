@@ -1,0 +1,7 @@
+WITH kr AS (<<kpi_raw>>),
+s AS (SELECT project_code, event_date,
+             CASE lower(event_value) WHEN 'green' THEN 1 WHEN 'amber' THEN 2 WHEN 'red' THEN 3 END AS sev FROM kr)
+SELECT project_code,
+       CASE max(sev) WHEN 1 THEN 'GREEN' WHEN 2 THEN 'AMBER' WHEN 3 THEN 'RED' END AS worst,
+       count(*) FILTER (WHERE sev = 3) AS n_red, max(event_date) AS last_rated
+FROM s GROUP BY project_code HAVING max(sev) IS NOT NULL
