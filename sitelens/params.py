@@ -55,10 +55,22 @@ class RunParams:
 
     @staticmethod
     def resolve(spark: SparkSession, root: str) -> "RunParams":
-        """Parameters of the run over the tables under ``root``."""
+        """Parameters of the run over the tables under ``root``.
+
+        Resolved once per process and input folder: the inputs of a run stay
+        fixed while it runs, and every report of the run must agree on them.
+        """
+        import os
+
         from sitelens.sources.tables import Tables
 
-        return RunParams.from_loads(Tables(spark, root).site_events)
+        key = os.path.abspath(root)
+        if key not in _RESOLVED:
+            _RESOLVED[key] = RunParams.from_loads(Tables(spark, root).site_events)
+        return _RESOLVED[key]
+
+
+_RESOLVED: dict[str, RunParams] = {}
 
 
 def params_for(spark: SparkSession, root: str, params: RunParams | None) -> RunParams:

@@ -45,7 +45,7 @@ class Run:
     @property
     def params(self) -> RunParams:
         if self._params is None:
-            self._params = RunParams.from_loads(self.tables.site_events)
+            self._params = RunParams.resolve(self.spark, self.root)
         return self._params
 
     @property

@@ -6,8 +6,8 @@ principal investigator and primary facility) and the site registry (sponsor
 site reference). The replica is a lighter table from the flat site master.
 
 Plan shape. The load instant is a literal, so the snapshot filter reaches the
-Parquet scan. Milestones and visits are unioned before the profile is joined,
-so the profile is computed and joined once. The registry is reduced to its
+Parquet scan, and the load is scanned once for milestones and visits alike;
+the profile is computed and joined once. The registry is reduced to its
 distinct (project, site, reference, site id) before the last join; the final
 DISTINCT of the table makes that safe and keeps the fan-out small. Dimension
 sides (profile, registry, staff) are left to adaptive execution, which
@@ -86,23 +86,17 @@ def site_profile(site_history: DataFrame, people: DataFrame, site_facilities: Da
     )
 
 
-def _milestones(current: DataFrame) -> DataFrame:
-    return current.where(F.col("record_kind") == "milestone").select(
-        "hrow_id",
-        "project_id",
-        "int_site_id",
-        "country_id",
-        "event_type",
-        "data_source",
-        "event_date",
-        "last_processed_date",
-        *[F.lit(None).cast(t).alias(n) for n, t in _VISIT_NULLS.items()],
-    )
+def _events(current: DataFrame, visit_facts: DataFrame, people: DataFrame) -> DataFrame:
+    """Milestones (any source) and visits (MC or IC only) of one load, with
+    the visit system's facts and staff names on visit rows.
 
-
-def _visits(current: DataFrame, visit_facts: DataFrame, people: DataFrame) -> DataFrame:
-    visits = current.where(
-        (F.col("record_kind") == "visit") & F.col("data_source").isin(*rules.SOURCE_CODES)
+    One scan of the load serves both kinds: facts join on the visit key and
+    only ever match visit rows, so milestones keep NULL visit columns.
+    """
+    is_visit = F.col("record_kind") == "visit"
+    rows = current.where(
+        (F.col("record_kind") == "milestone")
+        | (is_visit & F.col("data_source").isin(*rules.SOURCE_CODES))
     )
     facts = visit_facts.select(
         F.col("project_code").alias("project_id"),
@@ -128,32 +122,29 @@ def _visits(current: DataFrame, visit_facts: DataFrame, people: DataFrame) -> Da
     reviewer = staff.select(
         F.col("person_id").alias("visit_approved_by_id"), F.col("staff_name").alias("reviewer")
     )
+    visits_only = facts.withColumn("record_kind", F.lit("visit"))
     joined = (
-        visits.join(facts, ["project_id", "int_site_id", "visit_id"], "left")
+        rows.join(visits_only, ["record_kind", "project_id", "int_site_id", "visit_id"], "left")
         .join(monitor, ["visit_monitoring_cra"], "left")
         .join(reviewer, ["visit_approved_by_id"], "left")
     )
+
+    def on_visit(c: str, dtype: str) -> F.Column:
+        return F.when(is_visit, F.col(c)).otherwise(F.lit(None).cast(dtype)).alias(c)
+
     return joined.select(
         "hrow_id",
         "project_id",
         "int_site_id",
         "country_id",
-        recode("event_type", rules.VISIT_TYPES).alias("event_type"),
+        F.when(is_visit, recode("event_type", rules.VISIT_TYPES))
+        .otherwise(F.col("event_type"))
+        .alias("event_type"),
         "data_source",
         "event_date",
         "last_processed_date",
-        F.to_date("event_date").alias("planned_date"),
-        "visit_id",
-        "visit_mode",
-        "reviewer",
-        "visit_start_date",
-        "visit_end_date",
-        "sys_update_date",
-        "days_on_site",
-        "monitor",
-        "report_submission_date",
-        "report_creation_date",
-        "report_completion_date",
+        F.when(is_visit, F.to_date("event_date")).alias("planned_date"),
+        *[on_visit(c, t) for c, t in _VISIT_NULLS.items() if c != "planned_date"],
     )
 
 
@@ -167,8 +158,7 @@ def site_detail_rows(
     labels: Mapping[str, str] = rules.SOURCE_LABELS,
 ) -> DataFrame:
     """Distinct site-detail rows before text is cut to the stored widths."""
-    current = current_snapshot(site_events, load)
-    events = _milestones(current).unionByName(_visits(current, visit_facts, people))
+    events = _events(current_snapshot(site_events, load), visit_facts, people)
     profile = site_profile(site_history, people, site_facilities)
     refs = site_history.select(
         F.col("project_code").alias("project_id"),

@@ -22,6 +22,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Inputs already checked in this process, by path and declared shape. The
+# inputs of a run do not change while it runs, so each is checked once.
+_VERIFIED: set[tuple[str, str]] = set()
+
+
 def read_declared(
     spark: SparkSession, path: str, schema: T.StructType, verify: bool = True
 ) -> DataFrame:
@@ -29,14 +34,16 @@ def read_declared(
 
     With ``verify`` the file's own schema (from its footer, no data scan) must
     list the same columns with the same types, else ``SchemaMismatch`` is
-    raised before any job runs.
+    raised before the data is read.
     """
-    if verify:
+    key = (path, schema.simpleString())
+    if verify and key not in _VERIFIED:
         found = spark.read.parquet(path).schema
         if _shape(found) != _shape(schema):
             raise SchemaMismatch(
                 f"{path}: expected {_shape(schema)}, found {_shape(found)}"
             )
+        _VERIFIED.add(key)
     return spark.read.schema(schema).parquet(path)
 
 
