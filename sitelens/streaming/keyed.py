@@ -12,6 +12,7 @@ it, read back with one aggregation.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -35,9 +36,11 @@ def stream_paths(spark: SparkSession, warehouse: Warehouse, name: str) -> Stream
     (shared storage on a cluster), else beside the sink in the warehouse.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    database = warehouse.base.rstrip("/").rsplit("/", 1)[-1]
+    # One checkpoint folder per warehouse and stream, so two warehouses that
+    # share a checkpoint root never share stream state.
+    tag = hashlib.sha1(warehouse.base.encode()).hexdigest()[:12]
     if base:
-        checkpoint = f"{base.rstrip('/')}/{database}/streams/{name}"
+        checkpoint = f"{base.rstrip('/')}/sitelens-streams/{tag}/{name}"
     else:
         checkpoint = f"{warehouse.base}/_streams/{name}/checkpoint"
     return StreamPaths(checkpoint=checkpoint, sink=f"{warehouse.base}/_streams/{name}/sink")
