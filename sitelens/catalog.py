@@ -26,6 +26,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "person_names": sites.run_person_names,
     "event_row_ids": sites.run_event_row_ids,
     "visit_type_recode": sites.run_visit_type_recode,
+    "site_milestone_timeline": sites.run_site_milestone_timeline,
     # visit reports
     "mvr_aging": reports.run_mvr_aging,
     "mvrs_outstanding": reports.run_mvrs_outstanding,

@@ -316,6 +316,43 @@ def visit_type_recode(site_events: DataFrame, load: dt.datetime) -> DataFrame:
     )
 
 
+# Milestones that mark the start-up and enrolment of a site, in study order,
+# with the output column of each.
+TIMELINE_MILESTONES: tuple[tuple[str, str], ...] = (
+    ("SITE_SELECTED", "selected"),
+    ("SITE_ACTIVATED", "activated"),
+    ("FIRST_SUBJECT_SCREENED", "first_screened"),
+    ("FIRST_SUBJECT_RANDOMIZED", "first_randomized"),
+    ("LAST_SUBJECT_RANDOMIZED", "last_randomized"),
+    ("SITE_CLOSED", "closed"),
+)
+
+
+def site_milestone_timeline(site_events: DataFrame, load: dt.datetime) -> DataFrame:
+    """Per project and site of the current load: the date of each start-up
+    and enrolment milestone (earliest if repeated), start-up days from
+    selection to activation and enrolment days from first to last
+    randomisation.
+
+    One aggregation with a conditional minimum per milestone, so the rows are
+    shuffled once and no pivot is planned.
+    """
+    rows = current_snapshot(site_events, load).where(
+        (F.col("record_kind") == "milestone") & F.col("event_date").isNotNull()
+    )
+    day = F.to_date("event_date")
+    per_site = rows.groupBy("project_id", "int_site_id").agg(
+        *[F.min(F.when(F.col("event_type") == name, day)).alias(col) for name, col in TIMELINE_MILESTONES]
+    )
+    return per_site.select(
+        "project_id",
+        "int_site_id",
+        *[col for _, col in TIMELINE_MILESTONES],
+        F.datediff("activated", "selected").alias("startup_days"),
+        F.datediff("last_randomized", "first_randomized").alias("enrollment_days"),
+    )
+
+
 # -- runs over stored inputs -----------------------------------------------
 def run_site_detail(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
     """Rebuild the site-detail table of the current load and return its rows."""
@@ -377,3 +414,10 @@ def run_event_row_ids(spark: SparkSession, root: str, params: RunParams | None =
 def run_visit_type_recode(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
     run = open_run(spark, root, params)
     return visit_type_recode(run.tables.site_events, run.params.load)
+
+
+def run_site_milestone_timeline(
+    spark: SparkSession, root: str, params: RunParams | None = None
+) -> DataFrame:
+    run = open_run(spark, root, params)
+    return site_milestone_timeline(run.tables.site_events, run.params.load)
