@@ -67,6 +67,19 @@ def _canonical(edges: DataFrame) -> DataFrame:
     )
 
 
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Order-free summary of an edge set: its size and two hash sums.
+
+    One pass over the checkpointed edges with no shuffle.
+    """
+    row = edges.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.bit_xor(F.xxhash64("a", "b")).alias("h1"),
+        F.sum(F.pmod(F.hash("a", "b").cast("long"), F.lit(2147483647))).alias("h2"),
+    ).first()
+    return (row["n"], row["h1"], row["h2"])
+
+
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Component label of every node: the smallest node id of its component.
 
@@ -81,13 +94,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         .distinct()
     )
     current = _canonical(edges).checkpoint()
+    mark = _fingerprint(current)
     for _ in range(max_rounds):
         nxt = _canonical(_small_star(_large_star(current))).checkpoint()
-        changed = not (
-            nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
-        )
-        current = nxt
-        if not changed:
+        nxt_mark = _fingerprint(nxt)
+        # Equal fingerprints almost always mean equal edge sets; confirm
+        # exactly before stopping.
+        done = nxt_mark == mark and nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty()
+        current, mark = nxt, nxt_mark
+        if done:
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
