@@ -12,26 +12,10 @@ checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder of the session.
-
-    Uses the folder the cluster names in ``spark.checkpoint.dir``; only when
-    that is unset does it fall back to a folder under the warehouse, which is
-    shared storage as well.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    folder = spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir()
+from sitelens.sources.checkpoints import ensure_checkpoint_dir
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

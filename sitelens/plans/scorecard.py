@@ -28,6 +28,7 @@ from sitelens.operators.core import conform, latest_per_key, worst_status_rollup
 from sitelens.params import RunParams
 from sitelens.plans.context import open_run
 from sitelens.schemas import KPI_RAW, PROJECT_KPI
+from sitelens.sources.checkpoints import materialize
 
 
 def indicator_table(spark: SparkSession) -> DataFrame:
@@ -333,9 +334,13 @@ def run_kpi_category_raw(spark: SparkSession, root: str, params: RunParams | Non
 
 
 def run_project_kpi(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
-    """Rebuild the project scorecard and return its rows."""
+    """Rebuild the project scorecard and return its rows.
+
+    The latest ratings feed both parts of the scorecard, so they are computed
+    once into the checkpoint folder.
+    """
     run = open_run(spark, root, params)
-    rows = _kpi_rows(run)
+    rows = materialize(_kpi_rows(run))
     df = project_kpi(rows, kpi_category_raw(rows), run.params.load)
     return run.warehouse.replace_and_read(df, "project_kpi", PROJECT_KPI)
 
@@ -344,7 +349,7 @@ def run_project_kpi_corrected(
     spark: SparkSession, root: str, params: RunParams | None = None
 ) -> DataFrame:
     run = open_run(spark, root, params)
-    return project_kpi_corrected(_kpi_rows(run), run.params.load)
+    return project_kpi_corrected(materialize(_kpi_rows(run)), run.params.load)
 
 
 def run_current_attributes(

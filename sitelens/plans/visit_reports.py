@@ -20,6 +20,7 @@ from sitelens.functions.dates import working_days
 from sitelens.params import RunParams
 from sitelens.plans.context import Run, open_run
 from sitelens.plans.sites import site_detail
+from sitelens.sources.checkpoints import materialize
 
 _KEY = ["project_id", "event_type"]
 
@@ -41,17 +42,28 @@ def open_reports(detail: DataFrame) -> DataFrame:
     )
 
 
-def mvr_aging(detail: DataFrame, load: dt.datetime, as_of: dt.date) -> DataFrame:
+def open_report_ends(detail: DataFrame) -> DataFrame:
+    """Unfinished reports reduced to one row per (project, type, visit, end
+    time), with the number of site-detail rows carrying a visit id.
+
+    Every visit-report table derives from this one aggregate.
+    """
+    return open_reports(detail).groupBy("project_id", "event_type", "visit_id", "visit_end_date").agg(
+        F.count("visit_id").alias("ids")
+    )
+
+
+def mvr_aging(detail: DataFrame, load: dt.datetime, as_of: dt.date, ends: DataFrame | None = None) -> DataFrame:
     """Working-day age of every unfinished report per project, type and visit.
 
     Each distinct end time of a visit contributes its age, so a visit with two
     end times has their ages added; a visit ending after the reporting day
-    contributes nothing and has no row.
+    contributes nothing and has no row. ``ends`` may pass the result of
+    ``open_report_ends(detail)`` computed once.
     """
     ends = (
-        open_reports(detail)
+        (open_report_ends(detail) if ends is None else ends)
         .select("project_id", "event_type", "visit_id", "visit_end_date")
-        .distinct()
         .withColumn("age", working_days(F.col("visit_end_date"), as_of))
         .where(F.col("age") > 0)
     )
@@ -61,9 +73,11 @@ def mvr_aging(detail: DataFrame, load: dt.datetime, as_of: dt.date) -> DataFrame
     )
 
 
-def mvrs_outstanding(detail: DataFrame) -> DataFrame:
+def mvrs_outstanding(detail: DataFrame, ends: DataFrame | None = None) -> DataFrame:
     """Unfinished reports per project and type (repeated rows count)."""
-    return open_reports(detail).groupBy(*_KEY).agg(F.count("visit_id").alias("mvrs_outstanding"))
+    if ends is None:
+        return open_reports(detail).groupBy(*_KEY).agg(F.count("visit_id").alias("mvrs_outstanding"))
+    return ends.groupBy(*_KEY).agg(F.sum("ids").cast("long").alias("mvrs_outstanding"))
 
 
 def mvrs_overdue(outstanding: DataFrame, aging: DataFrame) -> DataFrame:
@@ -253,11 +267,17 @@ def _detail(run: Run) -> DataFrame:
 
 
 def report_tables(run: Run, detail: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The four visit-report tables of a run as lazy plans."""
+    """The four visit-report tables of a run.
+
+    The open-report aggregate they all derive from is computed once into the
+    checkpoint folder, so the site detail behind it is not recomputed per
+    table.
+    """
     d = _detail(run) if detail is None else detail
     p = run.params
-    aging = mvr_aging(d, p.load, p.as_of)
-    outstanding = mvrs_outstanding(d)
+    ends = materialize(open_report_ends(d))
+    aging = mvr_aging(d, p.load, p.as_of, ends)
+    outstanding = mvrs_outstanding(d, ends)
     overdue = mvrs_overdue(outstanding, aging)
     return {
         "mvr_aging": aging,
