@@ -43,8 +43,8 @@ def stage_and_promote_detail(run: Run) -> DataFrame:
     """Write the staged site detail, then publish it as the presentation table."""
     wh = run.warehouse
     wh.replace(_build_detail(run), STAGED_DETAIL, SITE_DETAIL)
-    _, folder = wh.promote(STAGED_DETAIL, PRESENTED_DETAIL)
-    return run.spark.read.orc(folder)
+    _, path = wh.promote(STAGED_DETAIL, PRESENTED_DETAIL)
+    return wh.read_path(path)
 
 
 # -- nightly site refresh --------------------------------------------------
@@ -117,11 +117,11 @@ def resumable_nightly_refresh(
     if "promote_detail" in done:
         detail = wh.read_version(*done["promote_detail"])
     else:
-        version, folder = wh.promote(STAGED_DETAIL, PRESENTED_DETAIL, run=key)
+        version, path = wh.promote(STAGED_DETAIL, PRESENTED_DETAIL, run=key)
         wh.record_step(job, key, "promote_detail", PRESENTED_DETAIL, version)
         if stop_after == "promote_detail":
             raise StopRun("promote_detail")
-        detail = spark.read.orc(folder)
+        detail = wh.read_path(path)
     stored = {PRESENTED_DETAIL: detail}
     for name, build in _report_steps(run):
         stored[name] = step(name, name, lambda b=build: b(stored))

@@ -2,7 +2,7 @@
 
 Each table is a folder of immutable versions plus a commit log::
 
-    <base>/<table>/v=<version>/part-*.orc     one complete copy of the table
+    <base>/<table>/version-<n>-<id>/*.orc    one complete copy of the table
     <base>/<table>/_commits/part-*.json       one entry per published version
 
 ``replace`` writes a new version folder and only then appends its commit
@@ -87,17 +87,21 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
 
+    def read_path(self, path: str) -> DataFrame:
+        """Rows of a published version (one folder, or several after appends)."""
+        return self.spark.read.orc(path.split("\n"))
+
     def read(self, table: str) -> DataFrame:
         cur = self.current(table)
         if cur is None:
             raise FileNotFoundError(f"table {table!r} has no published version")
-        return self.spark.read.orc(cur[1])
+        return self.read_path(cur[1])
 
     def read_version(self, table: str, version: int) -> DataFrame:
         rows = self._commits(table).where(F.col("version") == version).select("path").first()
         if rows is None:
             raise FileNotFoundError(f"table {table!r} has no version {version}")
-        return self.spark.read.orc(rows["path"])
+        return self.read_path(rows["path"])
 
     def replace(
         self,
@@ -109,7 +113,8 @@ class Warehouse:
     ) -> tuple[int, str]:
         """Publish ``df`` as the new contents of ``table``.
 
-        Returns (version, folder) of the published copy.
+        This is the drop-and-rebuild and the insert-overwrite of a table in
+        one step. Returns (version, folder) of the published copy.
 
         With ``schema`` the rows are conformed first: columns ordered and cast,
         text cut to the declared widths.
@@ -118,7 +123,7 @@ class Warehouse:
 
         out = conform(df, schema) if schema is not None else df
         version = time.time_ns() // 1000
-        folder = f"{self.path(table)}/v={version}-{uuid.uuid4().hex[:8]}"
+        folder = f"{self.path(table)}/version-{version}-{uuid.uuid4().hex[:8]}"
         writer = out.write.mode("errorifexists").format("orc").option("compression", "snappy")
         if partition_by is not None:
             writer = writer.partitionBy(partition_by)
@@ -133,6 +138,27 @@ class Warehouse:
         _, folder = self.replace(df, table, schema)
         return self.spark.read.orc(folder)
 
+    def append(
+        self, df: DataFrame, table: str, schema: TableSchema | None = None, run: str | None = None
+    ) -> tuple[int, str]:
+        """Add the rows of ``df`` to ``table`` (created if absent).
+
+        The new rows go to a folder of their own; the new version lists the
+        previous version's folders plus it, so readers see either the old rows
+        or the old and new rows together. Returns (version, folders).
+        """
+        from sitelens.operators.core import conform
+
+        out = conform(df, schema) if schema is not None else df
+        previous = self.current(table)
+        version = time.time_ns() // 1000
+        folder = f"{self.path(table)}/version-{version}-{uuid.uuid4().hex[:8]}"
+        out.write.mode("errorifexists").format("orc").option("compression", "snappy").save(folder)
+        folders = (previous[1].split("\n") if previous else []) + [folder]
+        path = "\n".join(folders)
+        self._commit(table, version, path, run)
+        return version, path
+
     def _commit(self, table: str, version: int, folder: str, run: str | None) -> None:
         entry = [(version, folder, dt.datetime.now(), run)]
         (

@@ -115,3 +115,18 @@ def test_incremental_detail_lists_new_or_changed_rows_only(spark):
     detail = site_detail(t.site_events, t.visit_facts, t.site_history, t.people, t.site_facilities, p.load)
     expected = [r for r in detail.select("hrow_id", "project_id", "int_site_id", "event_type", "event_date", "visit_id", "last_processed_date").collect() if r.hrow_id in changed]
     assert_same_bag(got, expected, "incremental")
+
+
+def test_append_adds_rows_atomically_and_replace_starts_over(spark):
+    from sitelens.schemas import KPI_RAW
+
+    wh = fresh(spark)
+    rows = spark.createDataFrame([("P", "x" * 200, None, None, None, None, None)], KPI_RAW.struct)
+    wh.append(rows, "kpi_raw", KPI_RAW)
+    before = wh.current("kpi_raw")
+    wh.append(rows, "kpi_raw", KPI_RAW)
+    got = wh.read("kpi_raw").collect()
+    assert len(got) == 2 and all(len(r.event_type) == 100 for r in got)
+    assert wh.current("kpi_raw") != before
+    wh.replace(rows, "kpi_raw", KPI_RAW)
+    assert len(wh.read("kpi_raw").collect()) == 1

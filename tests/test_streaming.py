@@ -75,3 +75,42 @@ def test_latest_rating_stream_equals_batch(spark):
         .collect()
     )
     assert_same_bag(got, expected, "ratings")
+
+
+def test_open_reports_stream_equals_batch(spark):
+    import datetime as dt
+
+    folder, src = staged_folder(spark, "visit_facts", 3, 9)
+    as_of = dt.date(2026, 12, 31)
+    wh = warehouse(spark)
+    paths = stream_paths(spark, wh, "open")
+    streams.open_reports_stream(read_stream(spark, folder, INPUTS["visit_facts"], files_per_batch=1), as_of, paths)
+    got = streams.open_reports_counts(spark, paths).collect()
+    # batch: current facts per visit are its rows at the newest update time
+    key = ["project_code", "int_site_id", "int_site_visit_id"]
+    current = latest_per_key(src, key, "sys_update_date")
+    per_visit = current.groupBy(*key).agg(
+        F.max((F.to_date("visit_end_date") <= F.lit(as_of)).cast("int")).alias("ended"),
+        F.max(F.col("mvr_completion_date").isNotNull().cast("int")).alias("completed"),
+    )
+    expected = (
+        per_visit.where((F.col("ended") == 1) & (F.col("completed") == 0))
+        .groupBy("project_code").agg(F.count(F.lit(1)).alias("open_visits")).collect()
+    )
+    assert_same_bag(got, expected, "open reports")
+
+
+def test_weekly_activity_counts_late_rows(spark):
+    folder, src = staged_folder(spark, "site_events", 3, 11)
+    wh = warehouse(spark)
+    paths = stream_paths(spark, wh, "weekly")
+    streams.weekly_activity_stream(read_stream(spark, folder, INPUTS["site_events"], files_per_batch=1), paths)
+    got = streams.weekly_activity(spark, paths).collect()
+    rows = src.where(F.col("event_date").isNotNull()).select(
+        "project_id", F.date_trunc("week", "event_date").cast("timestamp_ntz").alias("week_start"), "hrow_id", "record_kind"
+    )
+    expected = rows.groupBy("project_id", "week_start").agg(
+        F.count_distinct("hrow_id").alias("events"),
+        F.count_distinct(F.when(F.col("record_kind") == "visit", F.col("hrow_id"))).alias("visits"),
+    ).collect()
+    assert_same_bag(got, expected, "weekly")
