@@ -280,22 +280,39 @@ def rating_change_counts(rating_history: DataFrame) -> DataFrame:
 def rating_validity_intervals(rating_history: DataFrame) -> DataFrame:
     """Each rating as a validity interval up to the next distinct action date.
 
-    The next date comes from a window over the distinct dates of each pair,
-    which holds one row per change date rather than every history row.
+    Only the distinct change dates of each (entity, indicator) pair are
+    ordered, and they are ordered within one day at a time, so a pair with a
+    very long history is spread over many tasks instead of sorted in one. The
+    last change of a day ends at the first change of the pair's next day with
+    changes, found by a second ordering over one row per (pair, day).
     """
+    from pyspark.sql import Window
+
+    pair = ["structure_code", "alt_structure"]
     rows = (
         rating_history.where(F.col("action_date").isNotNull())
-        .select("structure_code", "alt_structure", "new_value", F.col("action_date").alias("valid_from"))
+        .select(*pair, "new_value", F.col("action_date").alias("valid_from"))
         .distinct()
     )
-    from pyspark.sql import Window
-
-    dates = rows.select("structure_code", "alt_structure", "valid_from").distinct()
-    w = Window.partitionBy("structure_code", "alt_structure").orderBy("valid_from")
-    nexts = dates.withColumn("valid_to", F.lead("valid_from").over(w))
-    return rows.join(nexts, ["structure_code", "alt_structure", "valid_from"], "inner").select(
-        "structure_code",
-        "alt_structure",
+    dates = rows.select(*pair, "valid_from").distinct().withColumn("day", F.to_date("valid_from"))
+    within_day = dates.withColumn(
+        "next_same_day",
+        F.lead("valid_from").over(Window.partitionBy(*pair, "day").orderBy("valid_from")),
+    )
+    next_day = (
+        dates.groupBy(*pair, "day")
+        .agg(F.min("valid_from").alias("first_of_day"))
+        .withColumn(
+            "first_of_next_day",
+            F.lead("first_of_day").over(Window.partitionBy(*pair).orderBy("day")),
+        )
+        .select(*pair, "day", "first_of_next_day")
+    )
+    nexts = within_day.join(next_day, [*pair, "day"], "inner").select(
+        *pair, "valid_from", F.coalesce("next_same_day", "first_of_next_day").alias("valid_to")
+    )
+    return rows.join(nexts, [*pair, "valid_from"], "inner").select(
+        *pair,
         "new_value",
         "valid_from",
         "valid_to",

@@ -147,3 +147,30 @@ def test_validity_intervals(spark):
     assert alpha_qa == [("V03", d(1, 1), d(2, 1), False), ("V04", d(2, 1), None, True)]
     beta = [r for r in rows if r.structure_code == 2]
     assert len(beta) == 2 and all(r.is_current for r in beta)
+
+
+def test_validity_intervals_match_brute_force_across_days(spark):
+    import datetime as dt
+    import random
+
+    rnd = random.Random(7)
+    base = dt.datetime(2026, 3, 1)
+    rows = []
+    for code, alt in [(1, "Wbs74"), (1, "Wbs108"), (2, "Wbs74")]:
+        # several changes a day on some days, none on others, repeated instants
+        for _ in range(60):
+            when = base + dt.timedelta(days=rnd.randrange(9), hours=rnd.randrange(3))
+            rows.append((code, alt, "V01", rnd.choice(["V01", "V02", "V03"]), when, "u"))
+    rows.append((2, "Wbs74", "V01", "V02", None, "u"))
+    got = sorted(
+        (r.structure_code, r.alt_structure, r.new_value, r.valid_from, r.valid_to, r.is_current)
+        for r in sc.rating_validity_intervals(frame(spark, "rating_history", rows)).collect()
+    )
+    expected = set()
+    for code, alt, _, value, when, _ in rows:
+        if when is None:
+            continue
+        later = [w for c, a, _, _, w, _ in rows if c == code and a == alt and w is not None and w > when]
+        nxt = min(later) if later else None
+        expected.add((code, alt, value, when, nxt, nxt is None))
+    assert got == sorted(expected)
