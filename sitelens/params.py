@@ -40,13 +40,18 @@ class RunParams:
         load the greatest one before it, and the reporting day is the date of
         the current load. One small aggregation; two scalars reach the driver.
         """
-        # The distinct load instants are one per load, so the set is small
-        # whatever the table size; partial aggregation dedups before the shuffle.
-        top = site_events.agg(
-            F.slice(
-                F.sort_array(F.collect_set("last_processed_date"), asc=False), 1, 2
-            ).alias("loads")
-        ).first()["loads"]
+        # Top two distinct load instants: the distinct is aggregated map-side
+        # and the ordered take keeps two rows per partition, so the work stays
+        # bounded however many loads or rows the table holds.
+        top = [
+            r[0]
+            for r in site_events.select("last_processed_date")
+            .where(F.col("last_processed_date").isNotNull())
+            .distinct()
+            .orderBy(F.desc("last_processed_date"))
+            .limit(2)
+            .collect()
+        ]
         if not top:
             raise ValueError("site_events holds no load")
         current = top[0]
