@@ -257,16 +257,31 @@ def scorecard_snapshot_append(
 
 
 # -- upsert of site events -------------------------------------------------
+def _latest_rows(rows: DataFrame) -> DataFrame:
+    w = Window.partitionBy("hrow_id").orderBy(F.col("last_processed_date").desc_nulls_last())
+    return rows.withColumn("__n", F.row_number().over(w)).where(F.col("__n") == 1).drop("__n")
+
+
 def merge_latest(state: DataFrame | None, updates: DataFrame) -> DataFrame:
     """One row per ``hrow_id``: its row at the greatest ``last_processed_date``.
 
     Rows equal in row id and load are copies, so any of them may stand for the
     load. The merge is commutative and idempotent: applying a load twice, or
     loads out of order, gives the same state.
+
+    Stored rows whose id the load does not carry pass through unchanged; only
+    the ids in the load are ordered. When the load's ids are small enough to
+    broadcast, the stored table is filtered against them without a shuffle;
+    otherwise the two joins share one shuffle of the stored rows.
     """
-    both = updates if state is None else state.unionByName(updates)
-    w = Window.partitionBy("hrow_id").orderBy(F.col("last_processed_date").desc_nulls_last())
-    return both.withColumn("__n", F.row_number().over(w)).where(F.col("__n") == 1).drop("__n")
+    latest = _latest_rows(updates)
+    if state is None:
+        return latest
+    ids = latest.select(F.col("hrow_id").alias("__id"))
+    hit = F.col("hrow_id").eqNullSafe(F.col("__id"))
+    untouched = state.join(ids, hit, "left_anti")
+    touched = state.join(ids, hit, "left_semi")
+    return untouched.unionByName(_latest_rows(touched.unionByName(latest)))
 
 
 def apply_loads(warehouse: Warehouse, updates: DataFrame, table: str = "site_events_current") -> DataFrame:

@@ -130,3 +130,30 @@ def test_append_adds_rows_atomically_and_replace_starts_over(spark):
     assert wh.current("kpi_raw") != before
     wh.replace(rows, "kpi_raw", KPI_RAW)
     assert len(wh.read("kpi_raw").collect()) == 1
+
+
+def test_upsert_load_by_load_matches_brute_force(spark):
+    import datetime as dt
+
+    from sitelens.schemas import INPUTS
+
+    def row(hid, day, site):
+        when = None if day is None else dt.datetime(2026, 5, day, 2)
+        return (hid, "site", "P1", site, "US", "SIV", None, when, "MC", when)
+
+    loads = [
+        [row("a", 1, "s1"), row("b", 1, "s1"), row(None, 1, "s0")],
+        [row("a", 2, "s2"), row("c", 2, "s3"), row("c", 2, "s3")],  # repeated row
+        [row("b", 3, "s4"), row(None, 3, "s9"), row("d", None, "s5")],
+    ]
+    schema = INPUTS["site_events"]
+    wh = fresh(spark)
+    for load in [loads[2], loads[0], loads[1], loads[1]]:  # out of order, one twice
+        jobs.apply_loads(wh, spark.createDataFrame(load, schema))
+    got = wh.read("site_events_current").collect()
+    newest = {}
+    for r in [r for load in loads for r in load]:
+        key, when = r[0], r[9]
+        if key not in newest or (when is not None and (newest[key][9] is None or when > newest[key][9])):
+            newest[key] = r
+    assert bag(got) == bag(newest.values())
