@@ -2,12 +2,13 @@
 
 The rounds alternate the *large-star* and *small-star* steps of Kiveris et
 al., "Connected Components in MapReduce and Beyond" (SoCC 2014). Each step is
-one aggregation (minimum neighbour per node) and one join; no node's adjacency
-is ever gathered into one task, so a node linked to a third of the graph is
-handled by partial aggregation like any other. The number of rounds grows
-with the logarithm of the component size rather than with its diameter.
-Lineage is cut after every round with a reliable checkpoint in the session's
-checkpoint folder.
+one aggregation (minimum neighbour per node) and one join. The minimums are
+stored before the join, so both of its sides are plain shuffles and adaptive
+execution can split the edges of a hub over several tasks; a node linked to a
+third of the graph is handled like any other. The number of rounds grows with
+the logarithm of the component size rather than with its diameter, and the
+rounds go on until nothing changes. Lineage is cut with reliable checkpoints in
+the session's checkpoint folder.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitelens.sources.checkpoints import ensure_checkpoint_dir
+from sitelens.sources.checkpoints import materialize
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     adj = _both_ways(edges)
-    mins = adj.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    mins = materialize(adj.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")))
     return (
         adj.where(F.col("b") > F.col("a"))
         .join(mins, ["a"], "inner")
@@ -36,7 +37,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     adj = _both_ways(edges)
     low = adj.where(F.col("b") < F.col("a"))
-    mins = low.groupBy("a").agg(F.min("b").alias("m"))
+    mins = materialize(low.groupBy("a").agg(F.min("b").alias("m")))
     spokes = low.join(mins, ["a"], "inner").select(F.col("b").alias("a"), F.col("m").alias("b"))
     hubs = mins.select("a", F.col("m").alias("b"))
     return spokes.unionByName(hubs).where(F.col("a") != F.col("b")).distinct()
@@ -64,23 +65,23 @@ def _fingerprint(edges: DataFrame) -> tuple:
     return (row["n"], row["h1"], row["h2"])
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Component label of every node: the smallest node id of its component.
 
     ``edges`` has columns ``a`` and ``b`` of one orderable type; nodes with
     only self loops are their own component. Returns (node, component).
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
+    edges = materialize(edges.select("a", "b"))
     nodes = (
         edges.select(F.col("a").alias("node"))
         .unionByName(edges.select(F.col("b").alias("node")))
         .distinct()
     )
-    current = _canonical(edges).checkpoint()
+    current = materialize(_canonical(edges))
     mark = _fingerprint(current)
-    for _ in range(max_rounds):
-        nxt = _canonical(_small_star(_large_star(current))).checkpoint()
+    while mark[0]:
+        large = materialize(_large_star(current))
+        nxt = materialize(_canonical(_small_star(large)))
         nxt_mark = _fingerprint(nxt)
         # Equal fingerprints almost always mean equal edge sets; confirm
         # exactly before stopping.
@@ -88,8 +89,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         current, mark = nxt, nxt_mark
         if done:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     # Converged: every edge joins a node to the smallest node of its component.
     labels = current.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("component"))
     return nodes.join(labels, ["node"], "left").select(

@@ -3,9 +3,10 @@ long chain, a hub linked to every node and isolated pairs."""
 
 import random
 
-from sitelens.operators.graph import connected_components
+from sitelens.operators.graph import _canonical, _large_star, connected_components
 from sitelens.plans import networks
 from sitelens.schemas import INPUTS
+from sitelens.sources.checkpoints import materialize
 
 
 def union_find(edges):
@@ -63,3 +64,31 @@ def test_facility_clusters(spark):
     df = spark.createDataFrame(rows, INPUTS["site_facilities"])
     got = {r.int_site_id: (r.cluster_id, r.sites, r.facilities) for r in networks.facility_site_clusters(df).collect()}
     assert got == {"S1": ("S1", 3, 2), "S2": ("S1", 3, 2), "S3": ("S1", 3, 2), "S6": ("S6", 1, 1)}
+
+
+def test_hub_edges_are_split_over_tasks(spark):
+    """A hub linked to most nodes: its join is planned as a skewed join."""
+    hub = spark.range(1, 200_001).selectExpr("0L as a", "id as b")
+    rest = spark.range(300_000, 320_000).selectExpr("id as a", "id + 1000000 as b")
+    old = {k: spark.conf.get(k, None) for k in SPLIT}
+    for k, v in SPLIT.items():
+        spark.conf.set(k, v)
+    try:
+        step = _large_star(materialize(_canonical(hub.union(rest))))
+        step.collect()
+        plan = step._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true)" in plan
+        sizes = connected_components(hub.union(rest)).groupBy("component").count()
+        assert sizes.where("component = 0").first()["count"] == 200_001
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
+
+
+SPLIT = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "128k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
