@@ -59,3 +59,19 @@ def with_text_columns(
                 )
 
     return kept.mapInArrow(run, schema)
+
+
+def where_text(df: DataFrame, start: Callable[[], Callable[[list[str]], Sequence[bool]]]) -> DataFrame:
+    """The rows of ``df`` whose text passes, with all columns as they are.
+
+    ``start`` runs once in each task and returns a function from a list of
+    texts to one truth value for each. A null text counts as empty.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = start()
+        for batch in batches:
+            for part in parts(batch, "text"):
+                yield part.filter(pa.array(passes([t or "" for t in part.column("text").to_pylist()]), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
