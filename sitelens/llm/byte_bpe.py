@@ -145,13 +145,20 @@ def ranks_path(folder: str | None = None) -> str:
 
 
 def with_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """``docs`` with ``ids`` (array of int), the tokens of each text."""
+    """``docs`` with the tokens ``ids`` in the place of ``text``, their number
+    ``n_tokens`` and ``restored``, whether they decode to the text exactly."""
 
     def start():
         bpe = _loaded(ranks_path(folder))
-        return lambda texts: [[ids.astype(np.int32) for ids in bpe.encode(texts)]]
 
-    return with_text_columns(docs, start, "ids array<int>")
+        def work(texts: list[str]):
+            encoded = bpe.encode(texts)
+            restored = [bpe.decode(ids) == t.encode() for ids, t in zip(encoded, texts)]
+            return [ids.astype(np.int32) for ids in encoded], list(map(len, encoded)), restored
+
+        return work
+
+    return with_text_columns(docs, start, "ids array<int>, n_tokens long, restored boolean", keep=False)
 
 
 def round_trip(docs: DataFrame, folder: str | None = None) -> DataFrame:

@@ -222,6 +222,13 @@ def sanitise(
     return _masked(docs, ahead or {}, last=True)
 
 
+def masked_texts(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with sanitised texts and the same columns, whatever their names."""
+    names = {c: f"column_{i}" for i, c in enumerate(docs.columns) if c != "text"}
+    found = sanitise(docs.withColumnsRenamed(names), **options)
+    return found.select(*(F.col("sanitised").alias(c) if c == "text" else F.col(names[c]).alias(c) for c in docs.columns))
+
+
 _MARKS = "revealing_term_marks"
 _MARKS_DDL = f"{_MARKS} array<struct<start:long,end:long,kind:string,instead:string>>"
 _ADDED = "sanitised string, spans string, base_sha256 string, n_email long, n_ip long, n_card long, n_phone long"

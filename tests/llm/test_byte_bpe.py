@@ -45,4 +45,7 @@ def test_null_and_repeated_rows(spark):
     nothing = hashlib.sha256(b"").hexdigest()
     assert [tuple(r) for r in rows[:2]] == [(1, 0, nothing, nothing)] * 2
     assert (rows[2].n_tokens, rows[2].decoded_sha256) == (2, hashlib.sha256(b"a b").hexdigest())
+    tokens = byte_bpe.with_tokens(df)
+    assert tokens.columns == ["doc_id", "ids", "n_tokens", "restored"]
+    assert sorted((r.doc_id, len(r.ids), r.n_tokens, r.restored) for r in tokens.collect()) == [(1, 0, 0, True)] * 2 + [(2, 2, 2, True)]
     assert byte_bpe.with_tokens(df.limit(0)).count() == 0
