@@ -2,27 +2,15 @@
 and connected components."""
 
 from sitelens.operators.core import (
-    business_day_age,
-    conditional_share,
     conform,
-    count_breaches,
     current_snapshot,
     latest_per_key,
-    open_item_age,
-    stamp_batch,
-    typed_nulls,
     worst_status_rollup,
 )
 
 __all__ = [
-    "business_day_age",
-    "conditional_share",
     "conform",
-    "count_breaches",
     "current_snapshot",
     "latest_per_key",
-    "open_item_age",
-    "stamp_batch",
-    "typed_nulls",
     "worst_status_rollup",
 ]

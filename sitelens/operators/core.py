@@ -22,11 +22,6 @@ def current_snapshot(df: DataFrame, load: dt.datetime, col: str = "last_processe
     return df.where(F.col(col) == F.lit(load))
 
 
-def stamp_batch(df: DataFrame, load: dt.datetime, col: str = "last_processed_date") -> DataFrame:
-    """Add the load instant to every row."""
-    return df.withColumn(col, F.lit(load).cast("timestamp_ntz"))
-
-
 def latest_per_key(
     df: DataFrame, keys: Sequence[str], order: str, keep_undated: bool = False
 ) -> DataFrame:
@@ -56,54 +51,6 @@ def conform(df: DataFrame, schema: TableSchema) -> DataFrame:
     return df.select(*cols)
 
 
-def typed_nulls(df: DataFrame, fields: Mapping[str, str]) -> DataFrame:
-    """Add NULL columns of the given types."""
-    return df.select("*", *[F.lit(None).cast(t).alias(n) for n, t in fields.items()])
-
-
-def open_item_age(
-    df: DataFrame, opened: str, closed: str, as_of: dt.date, out: str = "age_days"
-) -> DataFrame:
-    """Items not yet closed, with calendar days from opening to ``as_of``."""
-    return df.where(F.col(closed).isNull()).withColumn(
-        out, calendar_days(F.col(opened), as_of)
-    )
-
-
-def business_day_age(
-    df: DataFrame, start: str, as_of: dt.date, out: str = "business_days"
-) -> DataFrame:
-    """Monday-to-Friday dates from the date of ``start`` to ``as_of``, both
-    included; 0 when ``start`` is after ``as_of``."""
-    return df.withColumn(out, working_days(F.col(start), as_of))
-
-
-def count_breaches(
-    df: DataFrame, keys: Sequence[str], value: str, kind: str, limits: Mapping[str, int]
-) -> DataFrame:
-    """Per key, the number of rows whose ``value`` exceeds the limit of their
-    ``kind``. Rows of unknown kind never breach."""
-    limit = None
-    for k, lim in limits.items():
-        limit = F.when(F.col(kind) == k, lim) if limit is None else limit.when(F.col(kind) == k, lim)
-    return df.groupBy(*keys).agg(F.count_if(F.col(value) > limit).alias("breaches"))
-
-
-def conditional_share(
-    df: DataFrame, keys: Sequence[str], id_col: str, cond: Column, out: str = "share"
-) -> DataFrame:
-    """Per key: non-NULL ids, those meeting ``cond``, and their percentage."""
-    has_id = F.col(id_col).isNotNull()
-    return (
-        df.groupBy(*keys)
-        .agg(
-            F.count(id_col).alias("n"),
-            F.count_if(has_id & cond).alias("hits"),
-        )
-        .withColumn(out, F.try_divide(F.col("hits") * 100.0, F.col("n")))
-    )
-
-
 def worst_status_rollup(
     df: DataFrame,
     keys: Sequence[str],

@@ -62,21 +62,9 @@ class RunParams:
     def resolve(spark: SparkSession, root: str) -> "RunParams":
         """Parameters of the run over the tables under ``root``.
 
-        Resolved once per process and input folder: the inputs of a run stay
-        fixed while it runs, and every report of the run must agree on them.
+        Each run resolves them anew and keeps them while it lasts, so all of
+        its reports agree and a load that arrives later is seen by the next run.
         """
-        import os
-
         from sitelens.sources.tables import Tables
 
-        key = os.path.abspath(root)
-        if key not in _RESOLVED:
-            _RESOLVED[key] = RunParams.from_loads(Tables(spark, root).site_events)
-        return _RESOLVED[key]
-
-
-_RESOLVED: dict[str, RunParams] = {}
-
-
-def params_for(spark: SparkSession, root: str, params: RunParams | None) -> RunParams:
-    return params if params is not None else RunParams.resolve(spark, root)
+        return RunParams.from_loads(Tables(spark, root).site_events)

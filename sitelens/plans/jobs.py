@@ -26,16 +26,20 @@ from sitelens.plans import visit_reports as vr
 from sitelens.plans.context import Run, open_run
 from sitelens.plans.sites import site_detail
 from sitelens.schemas import INPUTS, KPI_RAW, PROJECT_KPI, SITE_DETAIL
+from sitelens.sources.checkpoints import materialize
+from sitelens.sources.tables import table_path
 from sitelens.sources.warehouse import Warehouse
 
 STAGED_DETAIL = "site_detail_staged"
 PRESENTED_DETAIL = "site_detail"
 
 
-def _build_detail(run: Run) -> DataFrame:
+def _build_detail(run: Run, row_ids: DataFrame | None = None) -> DataFrame:
+    """Site detail of the current load, of all events or of those with ``row_ids``."""
     t = run.tables
+    events = t.site_events if row_ids is None else t.site_events.join(row_ids, "hrow_id", "left_semi")
     return site_detail(
-        t.site_events, t.visit_facts, t.site_history, t.people, t.site_facilities, run.params.load
+        events, t.visit_facts, t.site_history, t.people, t.site_facilities, run.params.load
     )
 
 
@@ -76,8 +80,16 @@ def nightly_site_refresh(
     return stored["mvr_aging_kpi"]
 
 
-def _run_key(job: str, root: str, params: RunParams) -> str:
-    text = "|".join([job, root, str(params.load), str(params.as_of)])
+#: Tables that the nightly refresh reads.
+_NIGHTLY_INPUTS = ("site_events", "visit_facts", "site_history", "people", "site_facilities")
+
+
+def _run_key(job: str, run: Run) -> str:
+    """Names a run by its parameters and its input files with their sizes and times."""
+    files = run.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    listed = files.load([table_path(run.root, n) for n in _NIGHTLY_INPUTS]).select("path", "length", "modificationTime")
+    state = listed.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*listed.columns))).first()
+    text = "|".join(map(str, [job, run.root, run.params.load, run.params.as_of, *state]))
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
@@ -91,33 +103,43 @@ def resumable_nightly_refresh(
     """The nightly refresh with a record of completed steps.
 
     After each table is published the step is recorded with the published
-    version. A run started again with the same inputs and parameters skips the
-    recorded steps, reads the versions they published and continues from the
-    first incomplete step, ending with the same tables as one clean run. A
-    stop between publishing and recording only repeats that step, which
-    publishes identical rows. ``stop_after`` ends the run after the named step
-    (used to exercise resumption).
+    version. A run started again with the same inputs and parameters reads the
+    versions of the recorded steps, publishes them again where another run has
+    replaced them meanwhile, and continues from the first incomplete step, so it
+    ends with the same tables as one clean run. A stop between publishing and
+    recording only repeats that step, which publishes identical rows.
+    ``stop_after`` ends the run after the named step (used to exercise
+    resumption).
     """
     run = open_run(spark, root, params, warehouse)
     wh = run.warehouse
     job = "nightly_site_refresh"
-    key = _run_key(job, root, run.params)
+    key = _run_key(job, run)
     done = wh.completed_steps(job, key)
 
+    def again(name: str) -> DataFrame:
+        table, version = done[name]
+        if wh.current(table)[0] != version:
+            version, _ = wh.promote(table, table, run=key, version=version)
+            wh.record_step(job, key, name, table, version)
+            done[name] = table, version
+        return wh.read_version(table, version)
+
     def step(name: str, table: str, build: Callable[[], DataFrame], schema=None) -> DataFrame:
         if name in done:
-            return wh.read_version(done[name][0], done[name][1])
+            return again(name)
         version, folder = wh.replace(build(), table, schema, run=key)
         wh.record_step(job, key, name, table, version)
+        done[name] = table, version
         if stop_after == name:
             raise StopRun(name)
         return spark.read.orc(folder)
 
     step("stage_detail", STAGED_DETAIL, lambda: _build_detail(run), SITE_DETAIL)
     if "promote_detail" in done:
-        detail = wh.read_version(*done["promote_detail"])
+        detail = again("promote_detail")
     else:
-        version, path = wh.promote(STAGED_DETAIL, PRESENTED_DETAIL, run=key)
+        version, path = wh.promote(STAGED_DETAIL, PRESENTED_DETAIL, key, done["stage_detail"][1])
         wh.record_step(job, key, "promote_detail", PRESENTED_DETAIL, version)
         if stop_after == "promote_detail":
             raise StopRun("promote_detail")
@@ -249,10 +271,9 @@ def scorecard_snapshot_append(
     """
     run = open_run(spark, root, params, warehouse)
     t, p = run.tables, run.params
-    ratings = sc.kpi_raw(t.plan_entities, t.rating_history, t.plan_notes, p.scorecard_stamp)
+    ratings = materialize(sc.kpi_raw(t.plan_entities, t.rating_history, t.plan_notes, p.scorecard_stamp))
     card = sc.project_kpi(ratings, sc.kpi_category_raw(ratings), p.load)
-    dated = card.withColumn("snapshot_date", F.lit(p.scorecard_stamp.date()))
-    run.warehouse.overwrite_partitions(dated, table, "snapshot_date")
+    run.warehouse.overwrite_partition(card, table, "snapshot_date", p.scorecard_stamp.date())
     return run.warehouse.read_partitioned(table).select(*PROJECT_KPI.names, "snapshot_date")
 
 
@@ -288,16 +309,34 @@ def apply_loads(warehouse: Warehouse, updates: DataFrame, table: str = "site_eve
     """Merge ``updates`` (one or more loads) into the persistent current-version
     table and return the new state."""
     state = warehouse.read(table) if warehouse.exists(table) else None
-    return warehouse.replace_and_read(merge_latest(state, updates), table)
+    return warehouse.replace_and_read(merge_latest(state, materialize(_latest_rows(updates))), table)
 
 
 def site_events_upsert(
     spark: SparkSession, root: str, params: RunParams | None = None, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Merge every load of ``site_events`` into the current-version table."""
+    """Merge the loads of ``site_events`` into the current-version table.
+
+    A load is known by its instant and number of rows. Those merged by earlier
+    runs are left out, in whatever order they came.
+    """
     run = open_run(spark, root, params, warehouse)
+    wh, job, table = run.warehouse, "site_events_upsert", "site_events_current"
     events = run.tables.site_events.select(*INPUTS["site_events"].names)
-    return apply_loads(run.warehouse, events)
+    stamp = F.col("last_processed_date")
+    # A row for each load: few, however many events they hold.
+    loads = {f"{r[0]}:{r[1]}": r[0] for r in events.groupBy(stamp).count().collect()}
+    merged = wh.completed_steps(job, table) if wh.exists(table) else {}
+    new = {name: load for name, load in loads.items() if name not in merged}
+    if not new:
+        return wh.read(table) if merged else apply_loads(wh, events, table)
+    wanted = stamp.isin([load for load in new.values() if load is not None])
+    if None in new.values():
+        wanted = F.coalesce(wanted, F.lit(True))
+    state = apply_loads(wh, events.where(wanted) if merged else events, table)
+    for name in new:
+        wh.record_step(job, table, name, table, wh.current(table)[0])
+    return state
 
 
 # -- incremental site detail ------------------------------------------------
@@ -321,8 +360,7 @@ def incremental_site_detail(
         raise ValueError("no previous load to compare with")
     changed = changed_row_ids(run.tables.site_events, p.load, p.previous_load)
     return (
-        _build_detail(run)
-        .join(changed, ["hrow_id"], "left_semi")
+        _build_detail(run, changed)
         .select(
             "hrow_id",
             "project_id",

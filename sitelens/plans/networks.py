@@ -16,15 +16,22 @@ from pyspark.sql import functions as F
 from sitelens.operators.graph import connected_components
 from sitelens.params import RunParams
 from sitelens.plans.context import open_run
+from sitelens.sources.checkpoints import materialize
 
 
 def _components(edges: DataFrame) -> DataFrame:
-    """(kind, id, component id) of every node of a prefixed edge list."""
+    """(kind, id, component id) of every node of a prefixed edge list.
+
+    Stored, like the sizes joined to it below, so that adaptive execution can
+    split a component that holds much of the graph.
+    """
     comp = connected_components(edges)
-    return comp.select(
-        F.substring("node", 1, 1).alias("kind"),
-        F.expr("substring(node, 2)").alias("id"),
-        F.expr("substring(component, 2)").alias("component"),
+    return materialize(
+        comp.select(
+            F.substring("node", 1, 1).alias("kind"),
+            F.expr("substring(node, 2)").alias("id"),
+            F.expr("substring(component, 2)").alias("component"),
+        )
     )
 
 
@@ -42,7 +49,7 @@ def master_project_groups(plan_entities: DataFrame) -> DataFrame:
     comp = _components(edges)
     projects = comp.where(F.col("kind") == "0")
     sizes = projects.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return projects.join(sizes, ["component"], "inner").select(
+    return projects.join(materialize(sizes), ["component"], "inner").select(
         F.col("id").alias("project_code"), F.col("component").alias("group_id"), "group_size"
     )
 
@@ -61,7 +68,7 @@ def facility_site_clusters(site_facilities: DataFrame) -> DataFrame:
     )
     return (
         comp.where(F.col("kind") == "0")
-        .join(counts, ["component"], "inner")
+        .join(materialize(counts), ["component"], "inner")
         .select(
             F.col("id").alias("int_site_id"),
             F.col("component").alias("cluster_id"),
@@ -82,7 +89,7 @@ def pi_site_network(site_history: DataFrame) -> DataFrame:
     pis = comp.groupBy("component").agg(F.count_if(F.col("kind") == "1").alias("pis"))
     return (
         comp.where(F.col("kind") == "0")
-        .join(pis, ["component"], "inner")
+        .join(materialize(pis), ["component"], "inner")
         .select(F.col("id").alias("int_site_id"), F.col("component").alias("group_id"), "pis")
     )
 

@@ -1,11 +1,9 @@
 """Reference SQL of the reports, written for DuckDB over the raw tables.
 
-Each ``<report>.sql`` states what the report of the same name returns, in the
-plain form of the published reports (calendar join for working days,
-maximum-and-rejoin for latest rows, one scan per category), so comparing it
-with the Spark plan checks the rewrites as well. Views named after the raw
-tables must exist; the current load is the latest load in ``site_events`` and
-the reporting day its date.
+Each ``<report>.sql`` states what the report of the same name returns, in plain
+SQL, so comparing it with the Spark plan checks the rewrites as well. Views
+named after the raw tables must exist; the current load is the latest load in
+``site_events`` and the reporting day its date.
 """
 
 from __future__ import annotations

@@ -140,9 +140,10 @@ def kpi_raw(
         F.col("last_updated_on").alias("comments_updated"),
         F.lit(stamp).cast("timestamp_ntz").alias("last_processed_date"),
     )
-    if corrected:
-        out = out.distinct()
-    return conform(out, KPI_RAW)
+    # Comments are cut to their width first, so rows that differ only beyond it
+    # count as one.
+    out = conform(out, KPI_RAW)
+    return out.distinct() if corrected else out
 
 
 def kpi_category_raw(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -22,11 +22,6 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Inputs already checked in this process, by path and declared shape. The
-# inputs of a run do not change while it runs, so each is checked once.
-_VERIFIED: set[tuple[str, str]] = set()
-
-
 def read_declared(
     spark: SparkSession, path: str, schema: T.StructType, verify: bool = True
 ) -> DataFrame:
@@ -36,14 +31,12 @@ def read_declared(
     list the same columns with the same types, else ``SchemaMismatch`` is
     raised before the data is read.
     """
-    key = (path, schema.simpleString())
-    if verify and key not in _VERIFIED:
+    if verify:
         found = spark.read.parquet(path).schema
         if _shape(found) != _shape(schema):
             raise SchemaMismatch(
                 f"{path}: expected {_shape(schema)}, found {_shape(found)}"
             )
-        _VERIFIED.add(key)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -76,10 +69,3 @@ class Tables:
 
     def all(self, names: Iterable[str]) -> list[DataFrame]:
         return [self.get(n) for n in names]
-
-
-def inline_table(
-    spark: SparkSession, rows: Sequence[tuple], schema: T.StructType | str
-) -> DataFrame:
-    """A small literal lookup table (code lists), planned as a local relation."""
-    return spark.createDataFrame(list(rows), schema)

@@ -97,11 +97,18 @@ class Warehouse:
             raise FileNotFoundError(f"table {table!r} has no published version")
         return self.read_path(cur[1])
 
+    def version_path(self, table: str, version: int | None = None) -> str:
+        """Folders of a published version, by default the current one."""
+        if version is None:
+            found = self.current(table)
+        else:
+            found = self._commits(table).where(F.col("version") == version).select("version", "path").first()
+        if found is None:
+            raise FileNotFoundError(f"table {table!r} has no published version {version or ''}")
+        return found[1]
+
     def read_version(self, table: str, version: int) -> DataFrame:
-        rows = self._commits(table).where(F.col("version") == version).select("path").first()
-        if rows is None:
-            raise FileNotFoundError(f"table {table!r} has no version {version}")
-        return self.read_path(rows["path"])
+        return self.read_path(self.version_path(table, version))
 
     def replace(
         self,
@@ -168,31 +175,25 @@ class Warehouse:
             .json(f"{self.path(table)}/_commits")
         )
 
-    def promote(self, source: str, target: str, run: str | None = None) -> tuple[int, str]:
-        """Publish the current version of ``source`` as the contents of ``target``.
+    def promote(
+        self, source: str, target: str, run: str | None = None, version: int | None = None
+    ) -> tuple[int, str]:
+        """Publish a version of ``source`` (by default the current one) as the contents of ``target``.
 
         No data is copied: one commit entry makes the complete staged copy the
         target's current version, so readers of ``target`` switch from the
         previous contents to the new ones in one step.
         """
-        cur = self.current(source)
-        if cur is None:
-            raise FileNotFoundError(f"table {source!r} has no published version")
-        version = time.time_ns() // 1000
-        self._commit(target, version, cur[1], run)
-        return version, cur[1]
+        path = self.version_path(source, version)
+        published = time.time_ns() // 1000
+        self._commit(target, published, path, run)
+        return published, path
 
     # -- partitioned tables -----------------------------------------------
-    def overwrite_partitions(self, df: DataFrame, table: str, partition_by: str) -> None:
-        """Replace only the partitions of ``partition_by`` present in ``df``."""
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_by)
-            .format("orc")
-            .option("compression", "snappy")
-            .save(self.path(table))
-        )
+    def overwrite_partition(self, df: DataFrame, table: str, partition_by: str, value) -> None:
+        """Make ``df`` the rows of ``table`` with ``value``; with no rows the partition is left empty."""
+        folder = f"{self.path(table)}/{partition_by}={value}"
+        df.write.mode("overwrite").option("compression", "snappy").orc(folder)
 
     def read_partitioned(self, table: str, schema: T.StructType | None = None) -> DataFrame:
         reader = self.spark.read
@@ -200,15 +201,6 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.orc(self.path(table))
 
-    def has_data(self, table: str) -> bool:
-        try:
-            self.spark.read.orc(self.path(table)).schema
-            return True
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return False
-            raise
-
     # -- job progress -----------------------------------------------------
     def _steps_path(self, job: str) -> str:
         return f"{self.base}/_jobs/{job}"
@@ -230,6 +222,7 @@ class Warehouse:
                 self.spark.read.schema(_STEP)
                 .json(self._steps_path(job))
                 .where(F.col("run") == run)
+                .orderBy("version")
                 .select("step", "table", "version")
                 .collect()
             )

@@ -60,6 +60,24 @@ def read_stream(
     return reader.parquet(folder)
 
 
+def stream_table(
+    spark: SparkSession, root: str, name: str, schema: T.StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """Stream the table ``<root>/<name>.parquet``, one file or a folder of files.
+
+    The path is given as a pattern that matches only itself, since Spark takes
+    a plain path of a stream for a folder.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(f"{root.rstrip('/')}/{name}.parque[t]")
+
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def run_keyed_aggregation(
     source: DataFrame,
     keys: Sequence[str | Column],
@@ -69,8 +87,11 @@ def run_keyed_aggregation(
     """Run the keyed aggregation over all data available now, then stop.
 
     Aggregates are partially computed before the shuffle, so a key holding a
-    large share of the rows is combined on every map task first.
+    large share of the rows is combined on every map task first. The state is
+    kept in RocksDB, outside the executors' heap.
     """
+    spark = source.sparkSession
+    before = spark.conf.get(_STATE_STORE)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (
@@ -81,16 +102,22 @@ def run_keyed_aggregation(
             .parquet(paths.sink)
         )
 
-    query = (
-        source.groupBy(*keys)
-        .agg(*aggs)
-        .writeStream.outputMode("update")
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        query = _start(source.groupBy(*keys).agg(*aggs), write, paths)
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+    query.awaitTermination()
+
+
+def _start(rows: DataFrame, write, paths: StreamPaths):
+    return (
+        rows.writeStream.outputMode("update")
         .option("checkpointLocation", paths.checkpoint)
         .foreachBatch(write)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
 
 
 def latest_state(spark: SparkSession, paths: StreamPaths, keys: Sequence[str]) -> DataFrame | None:

@@ -23,9 +23,9 @@ from sitelens.sources.warehouse import Warehouse
 from sitelens.streaming.keyed import (
     StreamPaths,
     latest_state,
-    read_stream,
     run_keyed_aggregation,
     stream_paths,
+    stream_table,
 )
 
 _EVENT_COLS = INPUTS["site_events"].names
@@ -190,7 +190,7 @@ def weekly_activity(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 # -- runs over stored inputs -----------------------------------------------
 def _source(run, name: str, files_per_batch: int | None = None) -> DataFrame:
-    return read_stream(run.spark, run.root, INPUTS[name], f"{name}.parquet", files_per_batch)
+    return stream_table(run.spark, run.root, name, INPUTS[name], files_per_batch)
 
 
 def run_site_events_stream_latest(

@@ -45,7 +45,7 @@ def test_resumed_refresh_equals_a_clean_run(spark, stop):
     wh = fresh(spark)
     with pytest.raises(jobs.StopRun):
         jobs.resumable_nightly_refresh(spark, ROOT, warehouse=wh, stop_after=stop)
-    done_before = set(wh.completed_steps("nightly_site_refresh", jobs._run_key("nightly_site_refresh", ROOT, RunParams.resolve(spark, ROOT))))
+    done_before = set(wh.completed_steps("nightly_site_refresh", jobs._run_key("nightly_site_refresh", open_run(spark, ROOT))))
     assert stop in done_before
     resumed = jobs.resumable_nightly_refresh(spark, ROOT, warehouse=wh).collect()
     assert bag(resumed) == bag(clean)
@@ -157,3 +157,64 @@ def test_upsert_load_by_load_matches_brute_force(spark):
         if key not in newest or (when is not None and (newest[key][9] is None or when > newest[key][9])):
             newest[key] = r
     assert bag(got) == bag(newest.values())
+
+
+def with_later_load(spark, long_ids=False):
+    """A copy of the input tables in which a load of one day later brings two new events."""
+    import datetime as dt
+    import shutil
+
+    root = tempfile.mkdtemp(prefix="later-load-")
+    for name in ["visit_facts", "site_history", "people", "site_facilities"]:
+        shutil.copy(os.path.join(ROOT, f"{name}.parquet"), root)
+    events = open_run(spark, ROOT).tables.site_events
+    last = RunParams.resolve(spark, ROOT).load
+    current = events.where(F.col("last_processed_date") == F.lit(last))
+    stamp = F.lit(last + dt.timedelta(days=1)).cast("timestamp_ntz")
+    new = current.orderBy("hrow_id").limit(2).withColumn("hrow_id", F.concat(F.lit("x" * 300 if long_ids else "x"), "hrow_id"))
+    later = current.unionByName(new).withColumn("last_processed_date", stamp)
+    events.write.parquet(f"{root}/site_events.parquet")
+    return root, later, last
+
+
+def test_a_load_that_arrives_in_the_session_is_used(spark):
+    root, later, last = with_later_load(spark, long_ids=True)
+    assert open_run(spark, root).params.load == last
+    later.write.mode("append").parquet(f"{root}/site_events.parquet")
+    run = open_run(spark, root)
+    assert run.params.load > last and run.params.previous_load == last
+    got = jobs.incremental_site_detail(spark, root).collect()
+    assert got and all(r.hrow_id.startswith("x" * 200) for r in got)
+
+
+def test_resumed_refresh_restores_what_another_run_replaced(spark):
+    wh = fresh(spark)
+    clean = jobs.nightly_site_refresh(spark, ROOT, warehouse=fresh(spark)).collect()
+    for stop in ("stage_detail", "mvr_aging"):
+        with pytest.raises(jobs.StopRun):
+            jobs.resumable_nightly_refresh(spark, ROOT, warehouse=wh, stop_after=stop)
+        p = RunParams.resolve(spark, ROOT)
+        jobs.nightly_site_refresh(spark, ROOT, p.with_(load=p.previous_load, as_of=p.previous_load.date()), wh)
+    assert bag(jobs.resumable_nightly_refresh(spark, ROOT, warehouse=wh).collect()) == bag(clean)
+    assert {r.last_processed_date for r in wh.read("site_detail").collect()} == {RunParams.resolve(spark, ROOT).load}
+
+
+def test_upsert_merges_new_loads_only(spark):
+    root, later, _ = with_later_load(spark)
+    wh = fresh(spark)
+    jobs.site_events_upsert(spark, root, warehouse=wh)
+    version = wh.current("site_events_current")
+    jobs.site_events_upsert(spark, root, warehouse=wh)
+    assert wh.current("site_events_current") == version
+    later.write.mode("append").parquet(f"{root}/site_events.parquet")
+    got = jobs.site_events_upsert(spark, root, warehouse=wh).collect()
+    assert bag(got) == bag(jobs.merge_latest(None, open_run(spark, root).tables.site_events).collect())
+
+
+def test_empty_snapshot_clears_its_date(spark):
+    wh = fresh(spark)
+    rows = spark.createDataFrame([(1,)], "x int")
+    wh.overwrite_partition(rows, "cards", "snapshot_date", "2026-01-01")
+    wh.overwrite_partition(rows, "cards", "snapshot_date", "2026-01-02")
+    wh.overwrite_partition(rows.limit(0), "cards", "snapshot_date", "2026-01-02")
+    assert [str(r.snapshot_date) for r in wh.read_partitioned("cards").collect()] == ["2026-01-01"]

@@ -114,3 +114,24 @@ def test_weekly_activity_counts_late_rows(spark):
         F.count_distinct(F.when(F.col("record_kind") == "visit", F.col("hrow_id"))).alias("visits"),
     ).collect()
     assert_same_bag(got, expected, "weekly")
+
+
+RUNS = {
+    "site_events": (streams.run_site_events_stream_latest, streams.run_weekly_site_activity),
+    "visit_facts": (streams.run_open_reports_stream,),
+    "rating_history": (streams.run_latest_rating_stream,),
+    "data_queries": (streams.run_query_aging_stream,),
+}
+
+
+def test_tables_stored_as_folders_give_the_same_results(spark):
+    one = data_dir("sf0.001")
+    folder = tempfile.mkdtemp(prefix="stream-folders-")
+    for name in RUNS:
+        spark.read.parquet(f"{one}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for name, runs in RUNS.items():
+        for run in runs:
+            expected = run(spark, one, warehouse=warehouse(spark)).collect()
+            wh = warehouse(spark)
+            assert expected and len(run(spark, folder, warehouse=wh).collect()) == len(expected)
+            assert_same_bag(run(spark, folder, warehouse=wh).collect(), expected, f"{name} again")
