@@ -37,6 +37,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "open_reports_by_monitor": reports.run_open_reports_by_monitor,
     "report_turnaround": reports.run_report_turnaround,
     "monitor_visit_cadence": reports.run_monitor_visit_cadence,
+    "monitor_backlog_trend": reports.run_monitor_backlog_trend,
     "conflicting_visit_ends": reports.run_conflicting_visit_ends,
     # indicators
     "co_status_kpi": indicators.run_co_status_kpi,
@@ -49,6 +50,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "query_backlog_by_form": indicators.run_query_backlog_by_form,
     "site_data_entry_kpi": indicators.run_site_data_entry_kpi,
     "site_data_entry_kpi_corrected": indicators.run_site_data_entry_kpi_corrected,
+    "query_resolution_time": indicators.run_query_resolution_time,
+    "site_activation_kpi": indicators.run_site_activation_kpi,
     "indicator_board": jobs.indicator_board,
     "indicator_refresh": jobs.indicator_refresh,
     # scorecard

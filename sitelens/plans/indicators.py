@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sitelens import rules
 from sitelens.functions.columns import classify_bands
 from sitelens.functions.dates import calendar_days
+from sitelens.operators.core import current_snapshot
 from sitelens.params import RunParams
 from sitelens.plans.context import open_run
 
@@ -131,6 +132,51 @@ def query_backlog_by_form(queries: DataFrame) -> DataFrame:
     )
 
 
+def query_resolution_time(queries: DataFrame, resolutions: DataFrame) -> DataFrame:
+    """Days from opening to the last answer of answered queries, per project and form."""
+    answered = (
+        queries.where(F.col("query_id").isNotNull() & (F.lower(F.trim("query_status")) == "answered"))
+        .select("query_id", "project_id", "form_name", "opened_on")
+        .distinct()
+    )
+    last = resolutions.groupBy("query_id").agg(F.max("resolved_on").alias("resolved_on"))
+    days = F.datediff(F.to_date("resolved_on"), F.to_date("opened_on"))
+    return (
+        answered.join(last, ["query_id"], "left")
+        .withColumn("days", days)
+        .groupBy("project_id", "form_name")
+        .agg(
+            F.count(F.lit(1)).alias("answered"),
+            F.count("days").alias("timed"),
+            F.avg("days").alias("mean_days"),
+            F.percentile("days", 0.5).alias("median_days"),
+            F.max("days").alias("max_days"),
+        )
+    )
+
+
+# -- site activation -------------------------------------------------------
+def site_activation_kpi(site_events: DataFrame, load: dt.datetime, as_of: dt.date) -> DataFrame:
+    """Rating of each project's median start-up time, from site selection to activation.
+
+    Only sites activated by the reporting day, and not before their selection,
+    have a start-up time.
+    """
+    rows = current_snapshot(site_events, load).where(F.col("record_kind") == "milestone")
+    day = lambda name: F.min(F.when(F.col("event_type") == name, F.to_date("event_date")))
+    sites = rows.groupBy("project_id", "int_site_id").agg(
+        day("SITE_SELECTED").alias("selected"), day("SITE_ACTIVATED").alias("activated")
+    )
+    counts = (F.col("selected") <= F.col("activated")) & (F.col("activated") <= F.lit(as_of))
+    value = F.percentile(F.when(counts, F.datediff("activated", "selected")), 0.5)
+    green, amber = rules.START_UP_DAYS
+    v = F.col("value")
+    rag = F.when(v < green, "GREEN").when(v <= amber, "AMBER").when(v > amber, "RED")
+    return sites.groupBy("project_id").agg(value.alias("value")).select(
+        "project_id", rag.alias("kpi_rag"), "value", F.lit(load).cast("timestamp_ntz").alias("last_processed_date")
+    )
+
+
 # -- data entry ------------------------------------------------------------
 def site_data_entry_kpi(metrics: DataFrame, load: dt.datetime, corrected: bool = False) -> DataFrame:
     """Rating of each distinct project median of days to data entry."""
@@ -204,6 +250,22 @@ def run_query_backlog_by_form(
     return query_backlog_by_form(run.tables.data_queries)
 
 
+def run_query_resolution_time(
+    spark: SparkSession, root: str, params: RunParams | None = None
+) -> DataFrame:
+    run = open_run(spark, root, params)
+    return query_resolution_time(run.tables.data_queries, run.tables.query_resolutions)
+
+
+def run_site_activation_kpi(
+    spark: SparkSession, root: str, params: RunParams | None = None
+) -> DataFrame:
+    """Rebuild the site-activation indicator table and return its rows."""
+    run = open_run(spark, root, params)
+    df = site_activation_kpi(run.tables.site_events, run.params.load, run.params.as_of)
+    return run.warehouse.replace_and_read(df, "site_activation_kpi")
+
+
 def run_site_data_entry_kpi(
     spark: SparkSession, root: str, params: RunParams | None = None
 ) -> DataFrame:

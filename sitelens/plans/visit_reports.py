@@ -11,12 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitelens import rules
 from sitelens.functions.columns import plain_name
 from sitelens.functions.dates import working_days
+from sitelens.operators.core import latest_per_key
 from sitelens.params import RunParams
 from sitelens.plans.context import Run, open_run
 from sitelens.plans.sites import site_detail
@@ -258,6 +259,69 @@ def conflicting_visit_ends(visit_facts: DataFrame) -> DataFrame:
     )
 
 
+def monitor_backlog_trend(visit_facts: DataFrame, site_events: DataFrame, as_of: dt.date) -> DataFrame:
+    """Open and overdue reports of each monitor on every Sunday.
+
+    Each report adds one where it becomes open or overdue and takes it away where
+    it is completed; these changes are summed up per monitor and week first, so
+    the running sums pass over weeks, not over reports.
+    """
+    keys = ["project_code", "int_site_id", "int_site_visit_id"]
+    smc = site_events.where(F.col("event_type") == "SMC").select(
+        F.col("project_id").alias("project_code"), "int_site_id", F.col("visit_id").alias("int_site_visit_id"), F.lit(7).alias("days")
+    )
+    newest = latest_per_key(visit_facts, keys, "sys_update_date")
+    window = Window.partitionBy(*keys)
+    visits = newest.select(
+        *keys,
+        "visit_monitoring_cra",
+        F.min(F.to_date("visit_end_date")).over(window).alias("end"),
+        F.min(F.to_date("mvr_completion_date")).over(window).alias("done"),
+    ).distinct()
+    sunday = lambda day: F.date_add(day, 6 - F.weekday(day))
+    # Weekdays left in the week of the visit's end; each later week adds five.
+    left = F.greatest(F.lit(0), 5 - F.weekday("end"))
+    weeks = F.floor((F.coalesce("days", F.lit(10)) - left) / 5).cast("int") + 1
+    last = as_of - dt.timedelta(days=(as_of.weekday() + 1) % 7)
+    spans = (
+        visits.join(smc.distinct(), keys, "left")
+        .withColumns({"opened": sunday(F.col("end")), "closed": sunday(F.col("done"))})
+        .withColumn("late", F.date_add("opened", weeks * 7))
+        .where(F.col("opened") < F.coalesce("closed", F.lit(dt.date(9999, 1, 1))))
+    )
+    was_late = F.col("closed").isNull() | (F.col("late") < F.col("closed"))
+    change = lambda week, reports, overdue: F.struct(
+        week.alias("week_end"), reports.alias("reports"), overdue.alias("overdue")
+    )
+    zero, one = F.lit(0), F.lit(1)
+    changes = F.array(
+        change(F.col("opened"), one, zero),
+        change(F.when(was_late, F.col("late")), zero, one),
+        change(F.col("closed"), -one, F.when(was_late, -one).otherwise(zero)),
+    )
+    per_week = (
+        spans.select("visit_monitoring_cra", F.explode(changes).alias("c"))
+        .select("visit_monitoring_cra", "c.*")
+        .where(F.col("week_end") <= F.lit(last))
+    )
+    calendar = per_week.groupBy("visit_monitoring_cra").agg(F.min("week_end").alias("first")).select(
+        "visit_monitoring_cra",
+        F.explode(F.sequence("first", F.lit(last), F.expr("interval 7 days"))).alias("week_end"),
+        zero.alias("reports"),
+        zero.alias("overdue"),
+    )
+    sums = per_week.unionByName(calendar).groupBy("visit_monitoring_cra", "week_end").agg(
+        F.sum("reports").alias("reports"), F.sum("overdue").alias("overdue")
+    )
+    so_far = Window.partitionBy("visit_monitoring_cra").orderBy("week_end").rowsBetween(Window.unboundedPreceding, 0)
+    return sums.select(
+        "visit_monitoring_cra",
+        "week_end",
+        F.sum("reports").over(so_far).alias("open_reports"),
+        F.sum("overdue").over(so_far).alias("overdue_reports"),
+    )
+
+
 # -- runs over stored inputs -----------------------------------------------
 def _detail(run: Run) -> DataFrame:
     t = run.tables
@@ -347,3 +411,10 @@ def run_conflicting_visit_ends(
 ) -> DataFrame:
     run = open_run(spark, root, params)
     return conflicting_visit_ends(run.tables.visit_facts)
+
+
+def run_monitor_backlog_trend(
+    spark: SparkSession, root: str, params: RunParams | None = None
+) -> DataFrame:
+    run = open_run(spark, root, params)
+    return monitor_backlog_trend(run.tables.visit_facts, run.tables.site_events, run.params.as_of)

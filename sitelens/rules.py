@@ -189,3 +189,6 @@ DATA_ENTRY_BANDS_CORRECTED = (
 # Visit-report backlog: oldest working-day age and overdue percentage.
 REPORT_AGE_LIMIT = 19
 REPORT_OVERDUE_PCT = 25
+
+# Start-up time of a project in days: below the first GREEN, up to the second AMBER.
+START_UP_DAYS = (60, 120)

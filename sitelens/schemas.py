@@ -56,6 +56,7 @@ INPUTS: dict[str, T.StructType] = {
         ("query_id", L), ("project_id", S), ("int_site_id", S), ("form_name", S),
         ("query_status", S), ("query_age", I), ("opened_on", TS), ("query_text", S),
     ),
+    "query_resolutions": _struct(("query_id", L), ("resolved_on", TS), ("resolved_by", S)),
     "project_contracts": _struct(
         ("contract_id", L), ("project_code", S), ("record_type_name", S),
         ("contract_initiation_date", DATE), ("execution_date", DATE), ("amount", D),
