@@ -10,7 +10,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sitelens.plans import analytics, approx, indicators, jobs, networks, quality, scorecard, sites
+from sitelens.plans import (
+    analytics,
+    approx,
+    comparisons,
+    indicators,
+    jobs,
+    networks,
+    publishing,
+    quality,
+    scorecard,
+    sites,
+)
 from sitelens.plans import visit_reports as reports
 from sitelens.streaming import streams
 
@@ -67,6 +78,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "unmapped_planning_entities": scorecard.run_unmapped_planning_entities,
     "rating_change_counts": scorecard.run_rating_change_counts,
     "rating_validity_intervals": scorecard.run_rating_validity_intervals,
+    "category_rating_history": scorecard.run_category_rating_history,
     "comments_over_limit": scorecard.run_comments_over_limit,
     "scorecard_refresh": jobs.scorecard_refresh,
     "scorecard_snapshot_append": jobs.scorecard_snapshot_append,
@@ -80,6 +92,9 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "visits_without_facts": quality.run_visits_without_facts,
     "project_site_footprint": quality.run_project_site_footprint,
     "load_site_events_validated": quality.run_load_site_events_validated,
+    # comparisons
+    "reported_vs_computed_ratings": comparisons.run_reported_vs_computed_ratings,
+    "site_detail_reconciliation": comparisons.run_site_detail_reconciliation,
     # networks
     "master_project_groups": networks.run_master_project_groups,
     "facility_site_clusters": networks.run_facility_site_clusters,
@@ -90,6 +105,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "promote_site_detail": jobs.promote_site_detail,
     "site_events_upsert": jobs.site_events_upsert,
     "incremental_site_detail": jobs.incremental_site_detail,
+    "publish_reporting_tables": publishing.publish_reporting_tables,
+    "site_load_audit": publishing.site_load_audit,
     # streaming
     "site_events_stream_latest": streams.run_site_events_stream_latest,
     "open_reports_stream": streams.run_open_reports_stream,

@@ -19,7 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitelens import rules
@@ -287,8 +287,6 @@ def rating_validity_intervals(rating_history: DataFrame) -> DataFrame:
     last change of a day ends at the first change of the pair's next day with
     changes, found by a second ordering over one row per (pair, day).
     """
-    from pyspark.sql import Window
-
     pair = ["structure_code", "alt_structure"]
     rows = (
         rating_history.where(F.col("action_date").isNotNull())
@@ -321,6 +319,42 @@ def rating_validity_intervals(rating_history: DataFrame) -> DataFrame:
     )
 
 
+def category_rating_history(plan_entities: DataFrame, rating_history: DataFrame, as_of: dt.date) -> DataFrame:
+    """Colour of each project's categories at the end of every month up to ``as_of``.
+
+    A rating holds until the next one of its entity and indicator. Each month
+    keeps only the last rating of a pair before the months it holds for are
+    filled in, so a long history costs no more than one row a month.
+    """
+    pair = ["structure_code", "alt_structure"]
+    dated = rating_history.where(
+        F.col("alt_structure").isin(*rules.INDICATOR_CODES) & (F.to_date("action_date") <= F.lit(as_of))
+    )
+    # The greatest pair of date and severity: the newest rating, the worst of ties.
+    level = severity(recode("new_value", rules.VALUE_CODES)).alias("level")
+    monthly = dated.groupBy(*pair, F.trunc("action_date", "month").alias("since")).agg(
+        F.max(F.struct("action_date", level)).alias("last")
+    )
+    following = F.lead("since").over(Window.partitionBy(*pair).orderBy("since"))
+    last_month = F.coalesce(F.add_months(following, -1), F.trunc(F.lit(as_of), "month"))
+    held = monthly.select(*pair, "since", last_month.alias("until"), F.col("last.level").alias("level"))
+    mapped = plan_entities.where("master_proj_id is not null").select(
+        F.col("planning_code").alias("structure_code"), _project_code().alias("project_code")
+    )
+    codes = {name: code for code, name, _ in rules.INDICATORS}
+    members = [(codes[name], group) for group, names in dict(rules.ROLLUPS).items() for name in names]
+    groups = F.broadcast(plan_entities.sparkSession.createDataFrame(members, "alt_structure string, kpi_group string"))
+    months = F.explode(F.sequence("since", "until", F.expr("interval 1 month"))).alias("month")
+    return (
+        held.where("level is not null")
+        .join(mapped.distinct(), "structure_code")
+        .join(groups, "alt_structure")
+        .select(months, "project_code", "kpi_group", "level")
+        .groupBy("month", "project_code", "kpi_group")
+        .agg(severity_label(F.max("level")).alias("event_value"))
+    )
+
+
 def comments_over_limit(plan_notes: DataFrame, limit: int = 4000) -> DataFrame:
     """Comment rows longer than the scorecard's comment width."""
     return plan_notes.select(
@@ -417,6 +451,13 @@ def run_rating_validity_intervals(
     return rating_validity_intervals(run.tables.rating_history)
 
 
+def run_category_rating_history(
+    spark: SparkSession, root: str, params: RunParams | None = None
+) -> DataFrame:
+    run = open_run(spark, root, params)
+    return category_rating_history(run.tables.plan_entities, run.tables.rating_history, run.params.as_of)
+
+
 def run_comments_over_limit(
     spark: SparkSession, root: str, params: RunParams | None = None
 ) -> DataFrame:
