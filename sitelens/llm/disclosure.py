@@ -104,27 +104,29 @@ def _outside(words: list[re.Match], spans: list[Span]) -> list[re.Match]:
 
 
 def contexts(docs: DataFrame, reach: int) -> DataFrame:
-    """(entity, term, text_key): the words near each identifier, once for each text row."""
+    """(entity, term, text_key, rows): the words near each identifier, and how many rows of the text show them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = set()
+            rows: Counter = Counter()
             for text in batch.column("text").to_pylist():
                 spans = identifiers(text or "")
                 if not spans:
                     continue
                 key = xxhash.xxh64_intdigest(text.encode()) - (1 << 63)
                 words = _outside(list(_WORD.finditer(text)), spans)
-                starts = [w.start() for w in words]
+                starts, near = [w.start() for w in words], set()
                 for s, e, kind in spans:
                     value = text[s:e].lower() if kind == "email" else _digits(text[s:e])
                     at = bisect_left(starts, s)
                     for w in words[max(0, at - reach) : at + reach]:
-                        rows.add((f"{kind}:{value}", w[0].lower(), key))
+                        near.add((f"{kind}:{value}", w[0].lower(), key))
+                rows.update(near)
             if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["entity", "term", "text_key"])
+                columns = [*map(pa.array, zip(*rows)), pa.array(rows.values())]
+                yield pa.RecordBatch.from_arrays(columns, ["entity", "term", "text_key", "rows"])
 
-    return docs.select("text").mapInArrow(run, "entity string, term string, text_key long")
+    return docs.select("text").mapInArrow(run, "entity string, term string, text_key long, rows long")
 
 
 def _blocks(terms: DataFrame, size: int) -> Iterator[list]:
@@ -158,7 +160,7 @@ def revealing_terms(
     near = (
         contexts(docs, reach)
         .groupBy("entity", "term", "text_key")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("rows").alias("n"))
         .groupBy("entity", "term")
         .agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("texts"))
         .where(F.col("texts") >= min_texts)
