@@ -317,15 +317,18 @@ def site_events_upsert(
 ) -> DataFrame:
     """Merge the loads of ``site_events`` into the current-version table.
 
-    A load is known by its instant and number of rows. Those merged by earlier
-    runs are left out, in whatever order they came.
+    A load is known by its instant, its number of rows and the sum of their
+    hashes, which does not depend on their order. Those merged by earlier runs
+    are left out, in whatever order they came.
     """
     run = open_run(spark, root, params, warehouse)
     wh, job, table = run.warehouse, "site_events_upsert", "site_events_current"
     events = run.tables.site_events.select(*INPUTS["site_events"].names)
     stamp = F.col("last_processed_date")
     # A row for each load: few, however many events they hold.
-    loads = {f"{r[0]}:{r[1]}": r[0] for r in events.groupBy(stamp).count().collect()}
+    hashes = F.sum(F.xxhash64(*events.columns).cast("decimal(20,0)"))
+    found = events.groupBy(stamp).agg(F.count(F.lit(1)), hashes).collect()
+    loads = {f"{r[0]}:{r[1]}:{r[2]}": r[0] for r in found}
     merged = wh.completed_steps(job, table) if wh.exists(table) else {}
     new = {name: load for name, load in loads.items() if name not in merged}
     if not new:

@@ -218,3 +218,14 @@ def test_empty_snapshot_clears_its_date(spark):
     wh.overwrite_partition(rows, "cards", "snapshot_date", "2026-01-02")
     wh.overwrite_partition(rows.limit(0), "cards", "snapshot_date", "2026-01-02")
     assert [str(r.snapshot_date) for r in wh.read_partitioned("cards").collect()] == ["2026-01-01"]
+
+
+def test_a_load_delivered_again_with_other_ids_is_merged(spark):
+    events = open_run(spark, ROOT).tables.site_events.limit(20)
+    again = events.withColumn("hrow_id", F.concat(F.lit("again-"), "hrow_id"))
+    wh, folder = fresh(spark), tempfile.mkdtemp(prefix="again-")
+    for name, rows in {"first": events, "second": again}.items():
+        rows.write.parquet(f"{folder}/{name}/site_events.parquet")
+        got = jobs.site_events_upsert(spark, f"{folder}/{name}", warehouse=wh).collect()
+    ids = {r.hrow_id for r in events.collect()}
+    assert {r.hrow_id for r in got} == ids | {f"again-{i}" for i in ids}
