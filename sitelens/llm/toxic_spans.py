@@ -45,7 +45,6 @@ WINDOWS = 30_000
 WINDOW = 24
 #: Toxic documents that a feature has to explain, and how many it needs for each clean one.
 SUPPORT, RATIO = 3, 20
-_CANDIDATES = 20_000
 _KEPT_TOKENS = 500_000
 _WORD = re.compile(r"\w+")
 
@@ -148,7 +147,7 @@ def _counted(sample: DataFrame) -> DataFrame:
 def explaining_features(sample: DataFrame) -> list[str]:
     """Features that between them mark the toxic documents of the sample."""
     rare = _counted(sample).where((F.col("toxic") >= SUPPORT) & (F.col("toxic") >= RATIO * F.col("clean")))
-    names = [r.feature for r in rare.orderBy(F.desc("toxic"), F.desc(F.length("feature")), "feature").limit(_CANDIDATES).collect()]
+    names = [r.feature for r in rare.orderBy(F.desc("toxic"), F.desc(F.length("feature")), "feature").collect()]
     place = {f: i for i, f in enumerate(names)}
 
     def start():
