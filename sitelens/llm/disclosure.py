@@ -1,8 +1,8 @@
 """Personal data: identifiers, and the words that give them away.
 
 Identifiers (e-mail and IP addresses, card and phone numbers) are found by
-their form. Words around them can reveal them too: a name or a street that
-stands in the corpus almost only beside one phone number. How strongly a term
+their form. Other words can reveal them too: a name or a street that stands
+in the corpus almost only in texts with one phone number. How strongly a term
 reveals an identifier is measured as in information-theoretic sanitisation
 (Sánchez and Batet, "C-sanitized", 2016): the pointwise mutual information
 PMI(identifier; term) against the identifier's own information content. The
@@ -10,9 +10,10 @@ difference, ``-log2 P(identifier | term)``, is the number of bits that still
 hide the identifier from a reader who sees the term. Terms that leave fewer
 bits than a threshold are removed, those just above it are generalised.
 
-Counts cover all documents. A term counts as evidence only where it stands
-within ``reach`` words of the identifier, and only when at least ``min_texts``
-different texts show the two together, so copies of one text prove nothing.
+Counts cover all documents, and a term and an identifier may stand anywhere in
+them: a name in the greeting of a letter can reveal the number in its signature.
+A term counts as evidence only when at least ``min_texts`` different texts show
+the two together, so copies of one text prove nothing.
 Terms are looked up in blocks of bounded size, each broadcast on its own.
 
 Null texts count as empty; an empty text or table has no spans. Repeated rows
@@ -23,7 +24,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from itertools import repeat
@@ -103,30 +103,52 @@ def _outside(words: list[re.Match], spans: list[Span]) -> list[re.Match]:
     return free
 
 
-def contexts(docs: DataFrame, reach: int) -> DataFrame:
-    """(entity, term, text_key, rows): the words near each identifier, and how many rows of the text show them."""
+def _described(docs: DataFrame) -> DataFrame:
+    """(text_key, copies, entities, terms): each different text with identifiers, and its number of rows."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.string())]
         for batch in batches:
-            rows: Counter = Counter()
-            for text in batch.column("text").to_pylist():
-                spans = identifiers(text or "")
-                if not spans:
-                    continue
-                key = xxhash.xxh64_intdigest(text.encode()) - (1 << 63)
-                words = _outside(list(_WORD.finditer(text)), spans)
-                starts, near = [w.start() for w in words], set()
-                for s, e, kind in spans:
-                    value = text[s:e].lower() if kind == "email" else _digits(text[s:e])
-                    at = bisect_left(starts, s)
-                    for w in words[max(0, at - reach) : at + reach]:
-                        near.add((f"{kind}:{value}", w[0].lower(), key))
-                rows.update(near)
-            if rows:
-                columns = [*map(pa.array, zip(*rows)), pa.array(rows.values())]
-                yield pa.RecordBatch.from_arrays(columns, ["entity", "term", "text_key", "rows"])
-
-    return docs.select("text").mapInArrow(run, "entity string, term string, text_key long, rows long")
+            for part in parts(batch, "text"):
+                copies: Counter = Counter()
+                found = {}
+                for text in part.column("text").to_pylist():
+                    spans = identifiers(text or "")
+                    if not spans:
+                        continue
+                    key = xxhash.xxh64_intdigest(text.encode()) - (1 << 63)
+                    copies[key] += 1
+                    if key not in found:
+                        values = ((k, text[s:e].lower() if k == "email" else _digits(text[s:e])) for s, e, k in spans)
+                        terms = {w[0].lower() for w in _outside(list(_WORD.finditer(text)), spans)}
+                        found[key] = list({f"{kind}:{value}" for kind, value in values}), list(terms)
+                if found:
+                    columns = [found, copies.values(), *zip(*found.values())]
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns, types)], ["text_key", "copies", "entities", "terms"])
+
+    schema = "text_key long, copies long, entities array<string>, terms array<string>"
+    first = (F.first(c).alias(c) for c in ("entities", "terms"))
+    return docs.select("text").mapInArrow(run, schema).groupBy("text_key").agg(F.sum("copies").alias("copies"), *first)
+
+
+def _together(docs: DataFrame, min_texts: int) -> DataFrame:
+    """(term, together): the most rows that a term shares with one identifier, in ``min_texts`` texts or more."""
+    texts = materialize(_described(docs))
+    standing = texts.select("text_key", F.explode("entities").alias("entity"))
+    # Identifiers that stand in the same texts share the same terms, so one of them is enough.
+    where = {"texts": F.count(F.lit(1)), "keys": F.bit_xor("text_key"), "mixed": F.bit_xor(F.xxhash64("text_key"))}
+    repeated = standing.groupBy("entity").agg(*(c.alias(n) for n, c in where.items())).where(F.col("texts") >= min_texts)
+    chosen = repeated.groupBy(*where).agg(F.min("entity").alias("entity")).select("entity")
+    return (
+        standing.join(chosen, "entity")
+        .join(texts, "text_key")
+        .select("entity", "copies", F.explode("terms").alias("term"))
+        .groupBy("entity", "term")
+        .agg(F.sum("copies").alias("together"), F.count(F.lit(1)).alias("texts"))
+        .where(F.col("texts") >= min_texts)
+        .groupBy("term")
+        .agg(F.max("together").alias("together"))
+    )
 
 
 def _blocks(terms: DataFrame, size: int) -> Iterator[list]:
@@ -154,20 +176,10 @@ def _documents_with(docs: DataFrame, terms: list[str]) -> DataFrame:
 
 
 def revealing_terms(
-    docs: DataFrame, reach: int = 8, min_texts: int = 3, most_bits: float = 2.0, block_terms: int = BLOCK_TERMS
+    docs: DataFrame, min_texts: int = 3, most_bits: float = 2.0, block_terms: int = BLOCK_TERMS
 ) -> DataFrame:
     """(term, bits): terms that leave at most ``most_bits`` bits hiding some identifier."""
-    near = (
-        contexts(docs, reach)
-        .groupBy("entity", "term", "text_key")
-        .agg(F.sum("rows").alias("n"))
-        .groupBy("entity", "term")
-        .agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("texts"))
-        .where(F.col("texts") >= min_texts)
-        .groupBy("term")
-        .agg(F.max("together").alias("together"))
-    )
-    near = materialize(near)
+    near = materialize(_together(docs, min_texts))
     found = near.select("term", F.lit(0.0).alias("bits")).limit(0)
     for block in _blocks(near, block_terms):
         counted = _documents_with(docs, [r["term"] for r in block])
@@ -200,7 +212,6 @@ def joined(spans: list[Span]) -> str:
 
 def sanitise(
     docs: DataFrame,
-    reach: int = 8,
     min_texts: int = 3,
     remove_bits: float = 1.0,
     generalise_bits: float = 2.0,
@@ -214,7 +225,7 @@ def sanitise(
     leaves at most ``remove_bits`` bits is removed, one that leaves at most
     ``generalise_bits`` becomes ``[TERM]``.
     """
-    terms = revealing_terms(docs, reach, min_texts, max(remove_bits, generalise_bits), block_terms)
+    terms = revealing_terms(docs, min_texts, max(remove_bits, generalise_bits), block_terms)
     blocks = [{}] if terms.isEmpty() else _blocks(terms, block_terms)
     ahead: dict[str, str] | None = None
     for block in blocks:
