@@ -62,13 +62,31 @@ def rule_for(host: Column, path: Column, rules: list[Rule], value: str = "name")
     return found
 
 
+def _without_dots(path: Column) -> Column:
+    """``path``, which begins with a slash, with its segments . and .. resolved."""
+
+    def step(kept: Column, segment: Column) -> Column:
+        up = F.slice(kept, F.lit(1), F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(segment == "..", up).when(segment == ".", kept).otherwise(F.concat(kept, F.array(segment)))
+
+    # A dot segment at the end stands for a folder.
+    segments = F.split(F.concat(path, F.when(path.rlike(r"/\.{1,2}\z"), "/").otherwise("")), "/")
+    kept = F.aggregate(F.slice(segments, F.lit(2), F.size(segments)), F.array().cast("array<string>"), step)
+    return F.when(path.rlike(r"/\.{1,2}(/|\z)"), F.concat(F.lit("/"), F.array_join(kept, "/"))).otherwise(path)
+
+
 def _target(url: Column, link: Column) -> Column:
-    """The absolute form of a link; those relative to a folder are not followed."""
-    scheme = F.regexp_extract(url, r"^((?s:.*?)://)", 1)
+    """The absolute form of a link; those of schemes without a host, as mailto:, are not followed."""
+    site = F.concat(F.regexp_extract(url, r"^((?s:.*?)://)", 1), host_of(url))
+    path, to = path_of(url), F.regexp_extract(link, r"^([^?#]*)", 1)
+    folder = F.when(path == "", "/").otherwise(F.regexp_extract(path, r"^((?s:.*)/)", 1))
     return (
-        F.when(link.contains("://"), link)
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
         .when(link.startswith("//"), F.concat(F.lit("http:"), link))
-        .when(link.startswith("/"), F.concat(scheme, host_of(url), link))
+        .when(link.startswith("/"), F.concat(site, _without_dots(to)))
+        .when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None)
+        .when(to == "", F.concat(site, path))
+        .otherwise(F.concat(site, _without_dots(F.concat(folder, to))))
     )
 
 

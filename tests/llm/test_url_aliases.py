@@ -5,8 +5,9 @@ All addresses are made up for the test.
 
 import random
 import re
+from urllib.parse import urljoin
 
-from sitelens.llm.url_aliases import Rule, judge
+from sitelens.llm.url_aliases import Rule, alias_links, judge
 
 RULES = [Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/")]
 
@@ -55,3 +56,24 @@ def test_verdicts_follow_links(spark):
     got = {r.page_id: r.verdict for r in judge(spark.createDataFrame(without, schema), RULES).collect()}
     assert (got[1], got[2], got[5]) == ("block", "block", "allow")
     assert judge(spark.createDataFrame([], schema), RULES).count() == 0
+
+
+def test_relative_links_resolve_as_in_a_browser(spark):
+    bases = ["http://a.com", "http://a.com/", "https://a.com/x/y/z.html?q=/r/s"]
+    links = ["next.html", "../a", "?p=2", "#top", "./b/", "..", ".", "../../../../c", "d/../e/./f", "/g/../h", "k?u=http://b.com/", "/k?u=http://b.com/", "m..n", "../.."]
+    pages = [(b, f'<link rel="canonical" href="{x}">') for b in bases for x in links]
+    got = {tuple(r) for r in alias_links(spark.createDataFrame(pages, "url string, html string")).collect()}
+    address = lambda url: re.sub("[?#].*", "", url.split("://")[1])
+    slash = lambda a: a if "/" in a else a + "/"
+    assert got == {(slash(address(b)), slash(address(urljoin(b, x)))) for b in bases for x in links}
+    # urljoin drops empty segments, which RFC 3986 keeps.
+    double = spark.createDataFrame([("http://a.com/x//y/", '<link rel="canonical" href="../a">')], "url string, html string")
+    assert [tuple(r) for r in alias_links(double).collect()] == [("a.com/x//y/", "a.com/x//a")]
+    mail = spark.createDataFrame([("http://a.com/", '<link rel="canonical" href="mailto:x">')], "url string, html string")
+    assert alias_links(mail).count() == 0
+
+
+def test_blocked_pages_reach_aliases_by_relative_links(spark):
+    pages = [(1, "http://c.org/x/old.html", "<meta http-equiv=refresh content='0; url=next.html'>"), (2, "http://c.org/x/next.html", None)]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    assert {r.verdict for r in judge(df, [Rule("block", "c.org", "/x/next")]).collect()} == {"block"}
