@@ -10,9 +10,10 @@ that ends its turn.
 Long dialogues are rendered in parts of ``part_turns`` turn numbers, so that no
 task gathers a whole one and no row grows without bound.
 
-Repeated rows count once; different texts of one turn stand in the order of
-speaker and text. Turns without a number come last, in parts dealt by a hash of
-their text. A turn without a speaker is rendered as a user without a name, and
+Repeated rows of a numbered turn count once; different texts of one turn stand in
+the order of speaker and text. Turns without a number come last, each row as a
+turn of its own since a speaker may say the same again, in parts dealt by a hash
+of their text and, for equal ones, in turn. A turn without a speaker is rendered as a user without a name, and
 nobody takes its part. A null text is empty. Rows without a dialogue id belong
 to no dialogue and are left out, and so are dialogues without a speaker.
 """
@@ -53,16 +54,21 @@ _RESULT = "conv_id long, assistant string, part long, n_turns long, text string,
 def rotate(conversations: DataFrame, part_turns: int = PART_TURNS, system: str = "system") -> DataFrame:
     """(conv_id, assistant, part, n_turns, text, learned): each part of each dialogue for each speaker."""
     speaker = F.when(F.col("role") != "", F.col("role"))
-    loose = -1 - F.pmod(F.xxhash64("text"), F.lit(_LOOSE_PARTS))
-    turns = conversations.where("conv_id is not null").select(
+    said = conversations.where("conv_id is not null").select(
+        "conv_id", "turn", speaker.alias("speaker"), F.coalesce("text", F.lit("")).alias("text")
+    )
+    rows = said.groupBy(*said.columns).agg(F.count(F.lit(1)).alias("rows"))
+    last = F.when(F.col("turn").isNull(), F.col("rows") - 1).otherwise(0)
+    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    loose = -1 - F.pmod(F.pmod(F.xxhash64("text"), F.lit(_LOOSE_PARTS)) + F.col("copy"), F.lit(_LOOSE_PARTS))
+    turns = rows.select(
         "conv_id",
         F.coalesce(F.floor(F.col("turn") / part_turns), loose).alias("part"),
         F.col("turn").isNull().alias("loose"),
         "turn",
-        speaker.alias("speaker"),
-        F.coalesce("text", F.lit("")).alias("text"),
+        "speaker",
+        "text",
     )
-    turns = turns.distinct()
     dialogue = F.sort_array(F.collect_list(F.struct("loose", "turn", "speaker", "text"))).alias("turns")
     parts = turns.groupBy("conv_id", "part").agg(dialogue)
     speakers = turns.where((F.col("speaker") != system)).select("conv_id", F.col("speaker").alias("assistant")).distinct()

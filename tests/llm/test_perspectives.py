@@ -30,3 +30,10 @@ def test_every_turn_is_learned_once(spark):
     learned = sorted((r.conv_id, r.assistant, r.text[s.start : s.end]) for r in got for s in r.learned)
     assert learned == sorted((c, who, text + "<|im_end|>") for c, _, who, text in rows)
     assert max(r.n_turns for r in got) == 4
+
+
+def test_turns_without_a_number_are_all_kept(spark):
+    rows = [(1, None, "ann", "yes")] * 3 + [(1, None, "bob", "no"), (1, 5, "bob", "so"), (1, 5, "bob", "so")]
+    got = ps.rotate(spark.createDataFrame(rows, SCHEMA)).collect()
+    learned = sorted((r.assistant, r.text[s.start : s.end]) for r in got for s in r.learned)
+    assert learned == [("ann", "yes<|im_end|>")] * 3 + [("bob", "no<|im_end|>"), ("bob", "so<|im_end|>")]
