@@ -144,9 +144,16 @@ def ranks_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], RANKS)
 
 
-def with_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
+def with_tokens(docs: DataFrame, folder: str | None = None, offsets: bool = False) -> DataFrame:
     """``docs`` with the tokens ``ids`` in the place of ``text``, their number
-    ``n_tokens`` and ``restored``, whether they decode to the text exactly."""
+    ``n_tokens`` and ``restored``, whether they decode to the text exactly.
+
+    If ``offsets`` is set, the column ``offsets`` gives where each token stands in
+    the text, in code points with exclusive ends; it is twice as large as ``ids``.
+    """
+    added = "ids array<int>, n_tokens long, restored boolean"
+    if offsets:
+        added += ", offsets array<struct<start:int,end:int>>"
 
     def start():
         bpe = _loaded(ranks_path(folder))
@@ -154,11 +161,14 @@ def with_tokens(docs: DataFrame, folder: str | None = None) -> DataFrame:
         def work(texts: list[str]):
             encoded = bpe.encode(texts)
             restored = [bpe.decode(ids) == t.encode() for ids, t in zip(encoded, texts)]
-            return [ids.astype(np.int32) for ids in encoded], list(map(len, encoded)), restored
+            columns = [[ids.astype(np.int32) for ids in encoded], list(map(len, encoded)), restored]
+            if offsets:
+                columns.append([[*map(tuple, bpe.offsets(t, ids).tolist())] for ids, t in zip(encoded, texts)])
+            return columns
 
         return work
 
-    return with_text_columns(docs, start, "ids array<int>, n_tokens long, restored boolean", keep=False)
+    return with_text_columns(docs, start, added, keep=False)
 
 
 def round_trip(docs: DataFrame, folder: str | None = None) -> DataFrame:

@@ -49,3 +49,13 @@ def test_null_and_repeated_rows(spark):
     assert tokens.columns == ["doc_id", "ids", "n_tokens", "restored"]
     assert sorted((r.doc_id, len(r.ids), r.n_tokens, r.restored) for r in tokens.collect()) == [(1, 0, 0, True)] * 2 + [(2, 2, 2, True)]
     assert byte_bpe.with_tokens(df.limit(0)).count() == 0
+
+
+def test_offsets_of_each_token_on_request(spark):
+    texts = ["one two", "é 日本", "", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = byte_bpe.with_tokens(df, offsets=True).orderBy("doc_id").collect()
+    assert [tuple(o) for o in rows[0].offsets] == [(0, 3), (3, 7)]
+    for r, text in zip(rows, texts):
+        assert len(r.offsets) == len(r.ids)
+        assert {i for o in r.offsets for i in range(o.start, o.end)} == set(range(len(text or "")))
