@@ -1,4 +1,4 @@
-"""What one run of a report needs: inputs, parameters and the target warehouse."""
+"""What one run of a report needs: inputs, parameters and the stored tables."""
 
 from __future__ import annotations
 
@@ -8,25 +8,28 @@ import os
 from pyspark.sql import SparkSession
 
 from sitelens.params import RunParams
+from sitelens.sources.named_tables import NamedTables
 from sitelens.sources.tables import Tables
-from sitelens.sources.warehouse import Warehouse
 
 
 def default_database(root: str) -> str:
-    """Target database of runs over the inputs under ``root``.
+    """Database of the tables that runs over the inputs under ``root`` carry over.
 
-    Runs over different input folders write to different databases, so two
-    environments never overwrite each other's tables.
+    Runs over other inputs have one of their own, so what they have seen so far
+    is never mixed.
     """
     tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:10]
     return f"sitelens_{tag}"
 
 
 class Run:
-    """Inputs under ``root``, run parameters and the target warehouse.
+    """Inputs under ``root``, run parameters and stored tables.
 
-    Parameters not given are resolved from the loads in ``site_events`` on
-    first use, so reports that need none never pay for it.
+    ``warehouse`` holds the tables that each run builds anew, in the session's
+    current database; ``state`` those that one run hands on to the next. Both are
+    the given ``warehouse``, if any. Parameters not given are resolved from the
+    loads in ``site_events`` on first use, so reports that need none never pay for
+    it.
     """
 
     def __init__(
@@ -34,7 +37,7 @@ class Run:
         spark: SparkSession,
         root: str,
         params: RunParams | None = None,
-        warehouse: Warehouse | None = None,
+        warehouse: NamedTables | None = None,
     ):
         self.spark = spark
         self.root = root
@@ -49,16 +52,18 @@ class Run:
         return self._params
 
     @property
-    def warehouse(self) -> Warehouse:
-        if self._warehouse is None:
-            self._warehouse = Warehouse(self.spark, database=default_database(self.root))
-        return self._warehouse
+    def warehouse(self) -> NamedTables:
+        return self._warehouse or NamedTables(self.spark)
+
+    @property
+    def state(self) -> NamedTables:
+        return self._warehouse or NamedTables(self.spark, default_database(self.root))
 
 
 def open_run(
     spark: SparkSession,
     root: str,
     params: RunParams | None = None,
-    warehouse: Warehouse | None = None,
+    warehouse: NamedTables | None = None,
 ) -> Run:
     return Run(spark, root, params, warehouse)

@@ -200,7 +200,7 @@ def run_co_status_kpi(spark: SparkSession, root: str, params: RunParams | None =
     """Rebuild the change-order indicator table and return its rows."""
     run = open_run(spark, root, params)
     df = co_status_kpi(run.tables.project_contracts, run.params.load, run.params.as_of)
-    return run.warehouse.replace_and_read(df, "co_status_kpi")
+    return run.warehouse.replace(df, "co_status_kpi")
 
 
 def run_open_item_age(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
@@ -214,7 +214,7 @@ def run_investigator_payments_kpi(
     """Rebuild the investigator-payment indicator table and return its rows."""
     run = open_run(spark, root, params)
     df = investigator_payments_kpi(run.tables.project_metrics, run.params.load)
-    return run.warehouse.replace_and_read(df, "investigator_payments_kpi")
+    return run.warehouse.replace(df, "investigator_payments_kpi")
 
 
 def run_investigator_payments_kpi_corrected(
@@ -228,7 +228,7 @@ def run_query_aging_kpi(spark: SparkSession, root: str, params: RunParams | None
     """Rebuild the query-ageing indicator table and return its rows."""
     run = open_run(spark, root, params)
     df = query_aging_kpi(run.tables.data_queries, run.params.load)
-    return run.warehouse.replace_and_read(df, "query_aging_kpi")
+    return run.warehouse.replace(df, "query_aging_kpi")
 
 
 def run_query_aging_kpi_corrected(
@@ -263,7 +263,7 @@ def run_site_activation_kpi(
     """Rebuild the site-activation indicator table and return its rows."""
     run = open_run(spark, root, params)
     df = site_activation_kpi(run.tables.site_events, run.params.load, run.params.as_of)
-    return run.warehouse.replace_and_read(df, "site_activation_kpi")
+    return run.warehouse.replace(df, "site_activation_kpi")
 
 
 def run_site_data_entry_kpi(
@@ -272,7 +272,7 @@ def run_site_data_entry_kpi(
     """Rebuild the data-entry indicator table and return its rows."""
     run = open_run(spark, root, params)
     df = site_data_entry_kpi(run.tables.project_metrics, run.params.load)
-    return run.warehouse.replace_and_read(df, "site_data_entry_kpi")
+    return run.warehouse.replace(df, "site_data_entry_kpi")
 
 
 def run_site_data_entry_kpi_corrected(

@@ -1,11 +1,11 @@
 """Scheduled jobs: nightly site refresh, indicator and scorecard refreshes,
 promotion, upserts, dated snapshots and incremental site detail.
 
-Every job writes its tables through ``Warehouse``: a table is replaced by
-publishing a complete new version, so a later step can read the table an
-earlier step published (never a half-written one), and a step may read the
-table it replaces. Jobs are deterministic, so a rerun with the same inputs and
-parameters publishes identical tables.
+Every job stores its tables through ``NamedTables``: a table is replaced by
+pointing its name to a complete new copy, so a later step can read the table an
+earlier step stored (never a half-written one), and a step may read the table it
+replaces. Jobs are deterministic, so a rerun with the same inputs and parameters
+stores identical tables.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitelens.functions.columns import severity
-from sitelens.operators.core import current_snapshot
+from sitelens.operators.core import conform, current_snapshot
 from sitelens.params import RunParams
 from sitelens.plans import indicators as ind
 from sitelens.plans import scorecard as sc
@@ -27,11 +27,13 @@ from sitelens.plans.context import Run, open_run
 from sitelens.plans.sites import site_detail
 from sitelens.schemas import INPUTS, KPI_RAW, PROJECT_KPI, SITE_DETAIL
 from sitelens.sources.checkpoints import materialize
+from sitelens.sources.named_tables import NamedTables
 from sitelens.sources.tables import table_path
-from sitelens.sources.warehouse import Warehouse
 
 STAGED_DETAIL = "site_detail_staged"
 PRESENTED_DETAIL = "site_detail"
+CURRENT_EVENTS = "site_events_current"
+MERGED_LOADS = "site_events_merged_loads"
 
 
 def _build_detail(run: Run, row_ids: DataFrame | None = None) -> DataFrame:
@@ -44,11 +46,11 @@ def _build_detail(run: Run, row_ids: DataFrame | None = None) -> DataFrame:
 
 
 def stage_and_promote_detail(run: Run) -> DataFrame:
-    """Write the staged site detail, then publish it as the presentation table."""
+    """Store the staged site detail, then point the presentation table to that copy."""
     wh = run.warehouse
-    wh.replace(_build_detail(run), STAGED_DETAIL, SITE_DETAIL)
-    _, path = wh.promote(STAGED_DETAIL, PRESENTED_DETAIL)
-    return wh.read_path(path)
+    staged = wh.write(_build_detail(run), STAGED_DETAIL, SITE_DETAIL)
+    wh.point(STAGED_DETAIL, staged)
+    return wh.point(PRESENTED_DETAIL, staged)
 
 
 # -- nightly site refresh --------------------------------------------------
@@ -66,7 +68,7 @@ def _report_steps(run: Run) -> list[tuple[str, Callable[[dict[str, DataFrame]],
 
 
 def nightly_site_refresh(
-    spark: SparkSession, root: str, params: RunParams | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession, root: str, params: RunParams | None = None, warehouse: NamedTables | None = None
 ) -> DataFrame:
     """Rebuild and promote the site detail, then the four visit-report tables.
 
@@ -76,7 +78,7 @@ def nightly_site_refresh(
     run = open_run(spark, root, params, warehouse)
     stored = {PRESENTED_DETAIL: stage_and_promote_detail(run)}
     for name, build in _report_steps(run):
-        stored[name] = run.warehouse.replace_and_read(build(stored), name)
+        stored[name] = run.warehouse.replace(build(stored), name)
     return stored["mvr_aging_kpi"]
 
 
@@ -97,56 +99,42 @@ def resumable_nightly_refresh(
     spark: SparkSession,
     root: str,
     params: RunParams | None = None,
-    warehouse: Warehouse | None = None,
+    warehouse: NamedTables | None = None,
     stop_after: str | None = None,
 ) -> DataFrame:
-    """The nightly refresh with a record of completed steps.
-
-    After each table is published the step is recorded with the published
-    version. A run started again with the same inputs and parameters reads the
-    versions of the recorded steps, publishes them again where another run has
-    replaced them meanwhile, and continues from the first incomplete step, so it
-    ends with the same tables as one clean run. A stop between publishing and
-    recording only repeats that step, which publishes identical rows.
-    ``stop_after`` ends the run after the named step (used to exercise
+    """The nightly refresh, which goes on where a stopped run left off.
+
+    The folder of every table that a run stores carries the run's name, so the
+    catalog tells which steps are complete. A run started again with the same
+    inputs and parameters reads those tables and builds the others, also those
+    that another run has replaced meanwhile; it ends with the same tables as one
+    clean run. ``stop_after`` ends the run after the named step (used to exercise
     resumption).
     """
     run = open_run(spark, root, params, warehouse)
-    wh = run.warehouse
-    job = "nightly_site_refresh"
-    key = _run_key(job, run)
-    done = wh.completed_steps(job, key)
-
-    def again(name: str) -> DataFrame:
-        table, version = done[name]
-        if wh.current(table)[0] != version:
-            version, _ = wh.promote(table, table, run=key, version=version)
-            wh.record_step(job, key, name, table, version)
-            done[name] = table, version
-        return wh.read_version(table, version)
-
-    def step(name: str, table: str, build: Callable[[], DataFrame], schema=None) -> DataFrame:
-        if name in done:
-            return again(name)
-        version, folder = wh.replace(build(), table, schema, run=key)
-        wh.record_step(job, key, name, table, version)
-        done[name] = table, version
-        if stop_after == name:
-            raise StopRun(name)
-        return spark.read.orc(folder)
-
-    step("stage_detail", STAGED_DETAIL, lambda: _build_detail(run), SITE_DETAIL)
-    if "promote_detail" in done:
-        detail = again("promote_detail")
-    else:
-        version, path = wh.promote(STAGED_DETAIL, PRESENTED_DETAIL, key, done["stage_detail"][1])
-        wh.record_step(job, key, "promote_detail", PRESENTED_DETAIL, version)
-        if stop_after == "promote_detail":
-            raise StopRun("promote_detail")
-        detail = wh.read_path(path)
-    stored = {PRESENTED_DETAIL: detail}
+    wh, key = run.warehouse, _run_key("nightly_site_refresh", run)
+
+    def complete(table: str) -> str | None:
+        folder = wh.location(table)
+        return folder if folder and folder.rsplit("/", 1)[1].startswith(f"{key}-") else None
+
+    def step(name: str, table: str, store: Callable[[], str]) -> str:
+        """The folder of ``table``, which this run has stored or stores now."""
+        folder = complete(table)
+        if folder is None:
+            folder = store()
+            wh.point(table, folder)
+            if stop_after == name:
+                raise StopRun(name)
+        return folder
+
+    def staged() -> str:
+        return step("stage_detail", STAGED_DETAIL, lambda: wh.write(_build_detail(run), STAGED_DETAIL, SITE_DETAIL, key))
+
+    stored = {PRESENTED_DETAIL: spark.read.orc(step("promote_detail", PRESENTED_DETAIL, staged))}
     for name, build in _report_steps(run):
-        stored[name] = step(name, name, lambda b=build: b(stored))
+        folder = step(name, name, lambda n=name, b=build: wh.write(b(stored), n, run=key))
+        stored[name] = spark.read.orc(folder)
     return stored["mvr_aging_kpi"]
 
 
@@ -155,7 +143,7 @@ class StopRun(RuntimeError):
 
 
 def promote_site_detail(
-    spark: SparkSession, root: str, params: RunParams | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession, root: str, params: RunParams | None = None, warehouse: NamedTables | None = None
 ) -> DataFrame:
     """Stage and atomically publish the site detail; return key columns of the
     published rows."""
@@ -178,13 +166,13 @@ def indicator_tables(run: Run) -> dict[str, DataFrame]:
 
 
 def indicator_refresh(
-    spark: SparkSession, root: str, params: RunParams | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession, root: str, params: RunParams | None = None, warehouse: NamedTables | None = None
 ) -> DataFrame:
     """Replace the four indicator tables; return their rows in one table."""
     run = open_run(spark, root, params, warehouse)
     parts = []
     for name, df in indicator_tables(run).items():
-        stored = run.warehouse.replace_and_read(df, name)
+        stored = run.warehouse.replace(df, name)
         key = "project_number" if name == "investigator_payments_kpi" else "project_id"
         parts.append(
             stored.select(
@@ -241,26 +229,26 @@ def indicator_board(
 
 # -- scorecard refresh -----------------------------------------------------
 def scorecard_refresh(
-    spark: SparkSession, root: str, params: RunParams | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession, root: str, params: RunParams | None = None, warehouse: NamedTables | None = None
 ) -> DataFrame:
     """Overwrite the latest ratings, then rebuild rollups and the scorecard
     from the stored (width-cut) ratings. Returns the scorecard rows."""
     run = open_run(spark, root, params, warehouse)
     wh, t, p = run.warehouse, run.tables, run.params
-    ratings = wh.replace_and_read(
+    ratings = wh.replace(
         sc.kpi_raw(t.plan_entities, t.rating_history, t.plan_notes, p.scorecard_stamp),
         "kpi_raw",
         KPI_RAW,
     )
-    categories = wh.replace_and_read(sc.kpi_category_raw(ratings), "kpi_category_raw")
-    return wh.replace_and_read(sc.project_kpi(ratings, categories, p.load), "project_kpi", PROJECT_KPI)
+    categories = wh.replace(sc.kpi_category_raw(ratings), "kpi_category_raw")
+    return wh.replace(sc.project_kpi(ratings, categories, p.load), "project_kpi", PROJECT_KPI)
 
 
 def scorecard_snapshot_append(
     spark: SparkSession,
     root: str,
     params: RunParams | None = None,
-    warehouse: Warehouse | None = None,
+    warehouse: NamedTables | None = None,
     table: str = "project_kpi_snapshots",
 ) -> DataFrame:
     """Add this load's scorecard to the dated snapshot table.
@@ -273,8 +261,7 @@ def scorecard_snapshot_append(
     t, p = run.tables, run.params
     ratings = materialize(sc.kpi_raw(t.plan_entities, t.rating_history, t.plan_notes, p.scorecard_stamp))
     card = sc.project_kpi(ratings, sc.kpi_category_raw(ratings), p.load)
-    run.warehouse.overwrite_partition(card, table, "snapshot_date", p.scorecard_stamp.date())
-    return run.warehouse.read_partitioned(table).select(*PROJECT_KPI.names, "snapshot_date")
+    return run.state.replace_partition(conform(card, PROJECT_KPI), table, "snapshot_date", p.scorecard_stamp.date())
 
 
 # -- upsert of site events -------------------------------------------------
@@ -305,41 +292,51 @@ def merge_latest(state: DataFrame | None, updates: DataFrame) -> DataFrame:
     return untouched.unionByName(_latest_rows(touched.unionByName(latest)))
 
 
-def apply_loads(warehouse: Warehouse, updates: DataFrame, table: str = "site_events_current") -> DataFrame:
+def _merged_copy(tables: NamedTables, updates: DataFrame) -> str:
+    """The folder of a new copy of the current-version table, with ``updates`` merged."""
+    stored, latest = tables.location(CURRENT_EVENTS), _latest_rows(updates)
+    if stored:
+        latest = merge_latest(tables.spark.read.orc(stored), materialize(latest))
+    return tables.write(latest, CURRENT_EVENTS)
+
+
+def apply_loads(tables: NamedTables, updates: DataFrame) -> DataFrame:
     """Merge ``updates`` (one or more loads) into the persistent current-version
     table and return the new state."""
-    state = warehouse.read(table) if warehouse.exists(table) else None
-    return warehouse.replace_and_read(merge_latest(state, materialize(_latest_rows(updates))), table)
+    return tables.point(CURRENT_EVENTS, _merged_copy(tables, updates))
 
 
 def site_events_upsert(
-    spark: SparkSession, root: str, params: RunParams | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession, root: str, params: RunParams | None = None, warehouse: NamedTables | None = None
 ) -> DataFrame:
     """Merge the loads of ``site_events`` into the current-version table.
 
-    A load is known by its instant, its number of rows and the sum of their
-    hashes, which does not depend on their order. Those merged by earlier runs
-    are left out, in whatever order they came.
+    A load is known by its instant, its number of rows and the sum of their ids'
+    hashes, as rows of one load with the same id are copies. The loads merged so
+    far are listed for each stored copy of the table. If two runs merge at once and
+    one copy replaces the other, the next run finds and merges what is missing.
     """
     run = open_run(spark, root, params, warehouse)
-    wh, job, table = run.warehouse, "site_events_upsert", "site_events_current"
-    events = run.tables.site_events.select(*INPUTS["site_events"].names)
+    tables, events = run.state, run.tables.site_events.select(*INPUTS["site_events"].names)
     stamp = F.col("last_processed_date")
+    ids = F.sum(F.xxhash64("hrow_id").cast("decimal(20,0)"))
     # A row for each load: few, however many events they hold.
-    hashes = F.sum(F.xxhash64(*events.columns).cast("decimal(20,0)"))
-    found = events.groupBy(stamp).agg(F.count(F.lit(1)), hashes).collect()
-    loads = {f"{r[0]}:{r[1]}:{r[2]}": r[0] for r in found}
-    merged = wh.completed_steps(job, table) if wh.exists(table) else {}
-    new = {name: load for name, load in loads.items() if name not in merged}
+    loads = events.groupBy(stamp).agg(F.count(F.lit(1)).alias("n_rows"), ids.alias("ids"))
+    found = set(map(tuple, loads.collect()))
+    current, merged = tables.location(CURRENT_EVENTS), set()
+    if current and tables.exists(MERGED_LOADS):
+        listed = tables.read(MERGED_LOADS).where(F.col("copy") == current.rsplit("/", 1)[1]).drop("copy")
+        merged = set(map(tuple, listed.collect()))
+    new = [load for load, *_ in found - merged]
     if not new:
-        return wh.read(table) if merged else apply_loads(wh, events, table)
-    wanted = stamp.isin([load for load in new.values() if load is not None])
-    if None in new.values():
-        wanted = F.coalesce(wanted, F.lit(True))
-    state = apply_loads(wh, events.where(wanted) if merged else events, table)
-    for name in new:
-        wh.record_step(job, table, name, table, wh.current(table)[0])
-    return state
+        return tables.read(CURRENT_EVENTS)
+    if merged:
+        wanted = stamp.isin([load for load in new if load is not None])
+        events = events.where(wanted | stamp.isNull() if None in new else wanted)
+    folder = _merged_copy(tables, events)
+    listed = spark.createDataFrame(list(found | merged), loads.schema).coalesce(1)
+    tables.add_partitions(listed.withColumn("copy", F.lit(folder.rsplit("/", 1)[1])), MERGED_LOADS, "copy")
+    return tables.point(CURRENT_EVENTS, folder)
 
 
 # -- incremental site detail ------------------------------------------------

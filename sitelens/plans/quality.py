@@ -20,7 +20,7 @@ from sitelens.params import RunParams
 from sitelens.plans.context import open_run
 from sitelens.schemas import INPUTS
 from sitelens.sources.tables import read_declared, table_path
-from sitelens.sources.warehouse import Warehouse
+from sitelens.sources.named_tables import NamedTables
 
 
 def repeated_event_rows(site_events: DataFrame) -> DataFrame:
@@ -187,21 +187,20 @@ def classify_site_events(site_events: DataFrame) -> DataFrame:
 
 
 def validate_site_events(
-    spark: SparkSession, path: str, warehouse: Warehouse
+    spark: SparkSession, path: str, warehouse: NamedTables
 ) -> DataFrame:
     """Load site events, keep rows fit for reporting, quarantine the rest.
 
     The file must carry the declared schema (else ``SchemaMismatch``). The raw
-    rows are scanned once: all rows are stored with their outcome as a
-    partition, then the quarantine table and the pass/fail counts are written
-    from the stored copy. Returns the passing rows, unchanged.
+    rows are scanned once: all rows are stored with their outcome, then the
+    quarantine table and the pass/fail counts are written from the stored copy.
+    Returns the passing rows, unchanged.
     """
     raw = read_declared(spark, path, INPUTS["site_events"], verify=True)
     classified = classify_site_events(raw).withColumn(
         "outcome", F.when(F.col("reason").isNull(), "passed").otherwise("quarantined")
     )
-    _, folder = warehouse.replace(classified, "site_events_checked", partition_by="outcome")
-    stored = spark.read.orc(folder)
+    stored = warehouse.replace(classified, "site_events_checked")
     quarantine = stored.where(F.col("outcome") == "quarantined").drop("outcome")
     warehouse.replace(quarantine, "site_events_quarantine")
     counts = stored.groupBy("outcome").agg(F.count(F.lit(1)).alias("rows"))

@@ -371,7 +371,7 @@ def _kpi_rows(run, corrected: bool = False) -> DataFrame:
 def run_kpi_raw(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
     """Overwrite the latest-ratings table and return its rows."""
     run = open_run(spark, root, params)
-    return run.warehouse.replace_and_read(_kpi_rows(run), "kpi_raw", KPI_RAW)
+    return run.warehouse.replace(_kpi_rows(run), "kpi_raw", KPI_RAW)
 
 
 def run_kpi_raw_corrected(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
@@ -382,7 +382,7 @@ def run_kpi_raw_corrected(spark: SparkSession, root: str, params: RunParams | No
 def run_kpi_category_raw(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
     """Rebuild the category rollup table and return its rows."""
     run = open_run(spark, root, params)
-    return run.warehouse.replace_and_read(kpi_category_raw(_kpi_rows(run)), "kpi_category_raw")
+    return run.warehouse.replace(kpi_category_raw(_kpi_rows(run)), "kpi_category_raw")
 
 
 def run_project_kpi(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
@@ -394,7 +394,7 @@ def run_project_kpi(spark: SparkSession, root: str, params: RunParams | None = N
     run = open_run(spark, root, params)
     rows = materialize(_kpi_rows(run))
     df = project_kpi(rows, kpi_category_raw(rows), run.params.load)
-    return run.warehouse.replace_and_read(df, "project_kpi", PROJECT_KPI)
+    return run.warehouse.replace(df, "project_kpi", PROJECT_KPI)
 
 
 def run_project_kpi_corrected(

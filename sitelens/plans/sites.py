@@ -361,7 +361,7 @@ def run_site_detail(spark: SparkSession, root: str, params: RunParams | None = N
     df = site_detail(
         t.site_events, t.visit_facts, t.site_history, t.people, t.site_facilities, run.params.load
     )
-    return run.warehouse.replace_and_read(df, "site_detail", SITE_DETAIL)
+    return run.warehouse.replace(df, "site_detail", SITE_DETAIL)
 
 
 def run_site_detail_replica(
@@ -370,7 +370,7 @@ def run_site_detail_replica(
     """Rebuild the replica site-detail table and return its rows."""
     run = open_run(spark, root, params)
     df = site_detail_replica(run.tables.site_events, run.tables.site_master, run.params.load)
-    return run.warehouse.replace_and_read(df, "site_detail_replica", SITE_DETAIL)
+    return run.warehouse.replace(df, "site_detail_replica", SITE_DETAIL)
 
 
 def run_site_profile(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:

@@ -354,25 +354,25 @@ def report_tables(run: Run, detail: DataFrame | None = None) -> dict[str, DataFr
 def run_mvr_aging(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
     """Rebuild the report-age table and return its rows."""
     run = open_run(spark, root, params)
-    return run.warehouse.replace_and_read(report_tables(run)["mvr_aging"], "mvr_aging")
+    return run.warehouse.replace(report_tables(run)["mvr_aging"], "mvr_aging")
 
 
 def run_mvrs_outstanding(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
     """Rebuild the outstanding-report table and return its rows."""
     run = open_run(spark, root, params)
-    return run.warehouse.replace_and_read(report_tables(run)["mvrs_outstanding"], "mvrs_outstanding")
+    return run.warehouse.replace(report_tables(run)["mvrs_outstanding"], "mvrs_outstanding")
 
 
 def run_mvrs_overdue(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
     """Rebuild the overdue-report table and return its rows."""
     run = open_run(spark, root, params)
-    return run.warehouse.replace_and_read(report_tables(run)["mvrs_overdue"], "mvrs_overdue")
+    return run.warehouse.replace(report_tables(run)["mvrs_overdue"], "mvrs_overdue")
 
 
 def run_mvr_aging_kpi(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
     """Rebuild the report-backlog rating table and return its rows."""
     run = open_run(spark, root, params)
-    return run.warehouse.replace_and_read(report_tables(run)["mvr_aging_kpi"], "mvr_aging_kpi")
+    return run.warehouse.replace(report_tables(run)["mvr_aging_kpi"], "mvr_aging_kpi")
 
 
 def run_mvr_aging_kpi_corrected(

@@ -1,6 +1,6 @@
 """Sources (raw tables) and sinks (stored reporting tables)."""
 
+from sitelens.sources.named_tables import NamedTables
 from sitelens.sources.tables import SchemaMismatch, Tables, read_declared
-from sitelens.sources.warehouse import Warehouse
 
-__all__ = ["SchemaMismatch", "Tables", "Warehouse", "read_declared"]
+__all__ = ["NamedTables", "SchemaMismatch", "Tables", "read_declared"]

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitelens.sources.warehouse import Warehouse
+from sitelens.sources.named_tables import NamedTables
 
 
 @dataclass(frozen=True)
@@ -29,21 +29,21 @@ class StreamPaths:
     sink: str
 
 
-def stream_paths(spark: SparkSession, warehouse: Warehouse, name: str) -> StreamPaths:
+def stream_paths(spark: SparkSession, tables: NamedTables, name: str) -> StreamPaths:
     """Checkpoint and sink folders of the named stream.
 
     The checkpoint goes under the session's ``spark.checkpoint.dir`` when set
-    (shared storage on a cluster), else beside the sink in the warehouse.
+    (shared storage on a cluster), else beside the sink, in the folder of the tables.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    # One checkpoint folder per warehouse and stream, so two warehouses that
+    # One checkpoint folder per database and stream, so two databases that
     # share a checkpoint root never share stream state.
-    tag = hashlib.sha1(warehouse.base.encode()).hexdigest()[:12]
+    tag = hashlib.sha1(tables.folder.encode()).hexdigest()[:12]
     if base:
         checkpoint = f"{base.rstrip('/')}/sitelens-streams/{tag}/{name}"
     else:
-        checkpoint = f"{warehouse.base}/_streams/{name}/checkpoint"
-    return StreamPaths(checkpoint=checkpoint, sink=f"{warehouse.base}/_streams/{name}/sink")
+        checkpoint = f"{tables.folder}/_streams/{name}/checkpoint"
+    return StreamPaths(checkpoint=checkpoint, sink=f"{tables.folder}/_streams/{name}/sink")
 
 
 def read_stream(

@@ -19,7 +19,7 @@ from sitelens.functions.columns import classify_bands
 from sitelens.params import RunParams
 from sitelens.plans.context import open_run
 from sitelens.schemas import INPUTS
-from sitelens.sources.warehouse import Warehouse
+from sitelens.sources.named_tables import NamedTables
 from sitelens.streaming.keyed import (
     StreamPaths,
     latest_state,
@@ -194,45 +194,45 @@ def _source(run, name: str, files_per_batch: int | None = None) -> DataFrame:
 
 
 def run_site_events_stream_latest(
-    spark: SparkSession, root: str, params: RunParams | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession, root: str, params: RunParams | None = None, warehouse: NamedTables | None = None
 ) -> DataFrame:
     run = open_run(spark, root, params, warehouse)
-    paths = stream_paths(spark, run.warehouse, "site_events_latest")
+    paths = stream_paths(spark, run.state, "site_events_latest")
     site_events_latest_stream(_source(run, "site_events"), paths)
     return site_events_latest(spark, paths)
 
 
 def run_open_reports_stream(
-    spark: SparkSession, root: str, params: RunParams | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession, root: str, params: RunParams | None = None, warehouse: NamedTables | None = None
 ) -> DataFrame:
     run = open_run(spark, root, params, warehouse)
-    paths = stream_paths(spark, run.warehouse, f"open_reports_{run.params.as_of:%Y%m%d}")
+    paths = stream_paths(spark, run.state, f"open_reports_{run.params.as_of:%Y%m%d}")
     open_reports_stream(_source(run, "visit_facts"), run.params.as_of, paths)
     return open_reports_counts(spark, paths)
 
 
 def run_latest_rating_stream(
-    spark: SparkSession, root: str, params: RunParams | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession, root: str, params: RunParams | None = None, warehouse: NamedTables | None = None
 ) -> DataFrame:
     run = open_run(spark, root, params, warehouse)
-    paths = stream_paths(spark, run.warehouse, "latest_rating")
+    paths = stream_paths(spark, run.state, "latest_rating")
     latest_rating_stream(_source(run, "rating_history"), paths)
     return latest_ratings(spark, paths)
 
 
 def run_query_aging_stream(
-    spark: SparkSession, root: str, params: RunParams | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession, root: str, params: RunParams | None = None, warehouse: NamedTables | None = None
 ) -> DataFrame:
     run = open_run(spark, root, params, warehouse)
-    paths = stream_paths(spark, run.warehouse, "query_aging")
+    paths = stream_paths(spark, run.state, "query_aging")
     query_aging_stream(_source(run, "data_queries"), paths)
     return query_aging_rating(spark, paths, run.params.load)
 
 
 def run_weekly_site_activity(
-    spark: SparkSession, root: str, params: RunParams | None = None, warehouse: Warehouse | None = None
+    spark: SparkSession, root: str, params: RunParams | None = None, warehouse: NamedTables | None = None
 ) -> DataFrame:
     run = open_run(spark, root, params, warehouse)
-    paths = stream_paths(spark, run.warehouse, "weekly_site_activity")
+    paths = stream_paths(spark, run.state, "weekly_site_activity")
     weekly_activity_stream(_source(run, "site_events"), paths)
     return weekly_activity(spark, paths)

@@ -1,8 +1,11 @@
 """Scheduled jobs: atomic publication, reruns, resumption after a stop,
 upserts, dated snapshots and incremental site detail."""
 
+import datetime as dt
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +14,7 @@ from sitelens.params import RunParams
 from sitelens.plans import jobs
 from sitelens.plans.context import open_run
 from sitelens.plans.sites import site_detail
-from sitelens.sources.warehouse import Warehouse
+from sitelens.sources.named_tables import NamedTables
 
 from .conftest import data_dir
 from .support import assert_same_bag, bag
@@ -20,7 +23,7 @@ ROOT = data_dir("sf0.01")
 
 
 def fresh(spark):
-    return Warehouse(spark, location=tempfile.mkdtemp(prefix="jobs-wh-"))
+    return NamedTables(spark, f"jobs_{uuid4().hex}")
 
 
 def test_nightly_refresh_is_repeatable_and_equals_the_reports(spark):
@@ -45,24 +48,24 @@ def test_resumed_refresh_equals_a_clean_run(spark, stop):
     wh = fresh(spark)
     with pytest.raises(jobs.StopRun):
         jobs.resumable_nightly_refresh(spark, ROOT, warehouse=wh, stop_after=stop)
-    done_before = set(wh.completed_steps("nightly_site_refresh", jobs._run_key("nightly_site_refresh", open_run(spark, ROOT))))
-    assert stop in done_before
+    table = {"stage_detail": "site_detail_staged", "promote_detail": "site_detail"}.get(stop, stop)
+    stored = wh.location(table)
     resumed = jobs.resumable_nightly_refresh(spark, ROOT, warehouse=wh).collect()
     assert bag(resumed) == bag(clean)
+    assert wh.location(table) == stored
     for t in ["site_detail", "mvr_aging", "mvrs_outstanding", "mvrs_overdue", "mvr_aging_kpi"]:
         assert bag(wh.read(t).collect()) == bag(clean_wh.read(t).collect()), t
 
 
 def test_promotion_switches_readers_in_one_step(spark):
     wh = fresh(spark)
-    wh.replace(spark.createDataFrame([(1,)], "x int"), "site_detail_staged")
-    wh.promote("site_detail_staged", "site_detail")
-    before = wh.current("site_detail")
-    # a new staged copy is invisible to readers until it is promoted
-    wh.replace(spark.createDataFrame([(2,), (3,)], "x int"), "site_detail_staged")
-    assert wh.current("site_detail") == before
+    wh.point("site_detail", wh.write(spark.createDataFrame([(1,)], "x int"), "site_detail_staged"))
+    before = wh.location("site_detail")
+    # a new copy is invisible to readers until the table points to it
+    copy = wh.write(spark.createDataFrame([(2,), (3,)], "x int"), "site_detail_staged")
+    assert wh.location("site_detail") == before
     assert [r.x for r in wh.read("site_detail").collect()] == [1]
-    wh.promote("site_detail_staged", "site_detail")
+    wh.point("site_detail", copy)
     assert sorted(r.x for r in wh.read("site_detail").collect()) == [2, 3]
 
 
@@ -70,7 +73,7 @@ def test_published_tables_are_orc_with_snappy(spark):
     import pyarrow.orc as orc
 
     wh = fresh(spark)
-    _, folder = wh.replace(spark.createDataFrame([(1, "a")], "x int, y string"), "t")
+    folder = wh.write(spark.createDataFrame([(1, "a")], "x int, y string"), "t").removeprefix("file:")
     files = [f for f in os.listdir(folder) if f.endswith(".orc")]
     assert files
     assert orc.ORCFile(os.path.join(folder, files[0])).compression == "SNAPPY"
@@ -117,24 +120,58 @@ def test_incremental_detail_lists_new_or_changed_rows_only(spark):
     assert_same_bag(got, expected, "incremental")
 
 
-def test_append_adds_rows_atomically_and_replace_starts_over(spark):
+def at_once(work, n=12):
+    with ThreadPoolExecutor(6) as pool:
+        return list(pool.map(work, range(n)))
+
+
+def test_runs_that_publish_at_once_each_store_a_whole_table(spark):
+    wh = fresh(spark)
+
+    def publish(i):
+        rows = spark.createDataFrame([(i, k) for k in range(4)], "run int, k int")
+        return wh.replace(rows, "t").collect()
+
+    assert at_once(lambda i: {r.run for r in publish(i)} == {i}) == [True] * 12
+    last = wh.read("t").collect()
+    assert len(last) == 4 and len({r.run for r in last}) == 1
+
+
+def test_partitions_appended_at_once_are_all_kept_and_none_twice(spark):
+    wh = fresh(spark)
+    odd = ["a", "A", "a ", "é'\\/%3A", "31E5", "01"]
+
+    def append(i):
+        wh.add_partitions(spark.createDataFrame([(i, odd[i % 6]), (i, None)], "run int, p string"), "t", "p")
+
+    at_once(append)
+    assert sorted(r.p for r in wh.read("t").collect()) == sorted(odd)
+
+
+def test_replaced_table_takes_the_declared_widths_and_new_columns(spark):
     from sitelens.schemas import KPI_RAW
 
     wh = fresh(spark)
+    wh.replace(spark.createDataFrame([(1,)], "x int"), "kpi_raw")
     rows = spark.createDataFrame([("P", "x" * 200, None, None, None, None, None)], KPI_RAW.struct)
-    wh.append(rows, "kpi_raw", KPI_RAW)
-    before = wh.current("kpi_raw")
-    wh.append(rows, "kpi_raw", KPI_RAW)
-    got = wh.read("kpi_raw").collect()
-    assert len(got) == 2 and all(len(r.event_type) == 100 for r in got)
-    assert wh.current("kpi_raw") != before
     wh.replace(rows, "kpi_raw", KPI_RAW)
-    assert len(wh.read("kpi_raw").collect()) == 1
+    assert [len(r.event_type) for r in wh.read("kpi_raw").collect()] == [100]
 
 
-def test_upsert_load_by_load_matches_brute_force(spark):
-    import datetime as dt
+def test_upserts_at_once_lose_no_load(spark):
+    root, later, _ = with_later_load(spark)
+    wh = fresh(spark)
+    jobs.site_events_upsert(spark, root, warehouse=wh)
+    before = wh.location("site_events_current")
+    later.write.mode("append").parquet(f"{root}/site_events.parquet")
+    jobs.site_events_upsert(spark, root, warehouse=wh)
+    # a run that started before the later load was merged stores its copy last
+    wh.point("site_events_current", before)
+    got = jobs.site_events_upsert(spark, root, warehouse=wh).collect()
+    assert bag(got) == bag(jobs.merge_latest(None, open_run(spark, root).tables.site_events).collect())
 
+
+def test_upsert_load_by_load_matches_brute_force(spark):
     from sitelens.schemas import INPUTS
 
     def row(hid, day, site):
@@ -161,7 +198,6 @@ def test_upsert_load_by_load_matches_brute_force(spark):
 
 def with_later_load(spark, long_ids=False):
     """A copy of the input tables in which a load of one day later brings two new events."""
-    import datetime as dt
     import shutil
 
     root = tempfile.mkdtemp(prefix="later-load-")
@@ -203,9 +239,9 @@ def test_upsert_merges_new_loads_only(spark):
     root, later, _ = with_later_load(spark)
     wh = fresh(spark)
     jobs.site_events_upsert(spark, root, warehouse=wh)
-    version = wh.current("site_events_current")
+    stored = wh.location("site_events_current")
     jobs.site_events_upsert(spark, root, warehouse=wh)
-    assert wh.current("site_events_current") == version
+    assert wh.location("site_events_current") == stored
     later.write.mode("append").parquet(f"{root}/site_events.parquet")
     got = jobs.site_events_upsert(spark, root, warehouse=wh).collect()
     assert bag(got) == bag(jobs.merge_latest(None, open_run(spark, root).tables.site_events).collect())
@@ -214,10 +250,11 @@ def test_upsert_merges_new_loads_only(spark):
 def test_empty_snapshot_clears_its_date(spark):
     wh = fresh(spark)
     rows = spark.createDataFrame([(1,)], "x int")
-    wh.overwrite_partition(rows, "cards", "snapshot_date", "2026-01-01")
-    wh.overwrite_partition(rows, "cards", "snapshot_date", "2026-01-02")
-    wh.overwrite_partition(rows.limit(0), "cards", "snapshot_date", "2026-01-02")
-    assert [str(r.snapshot_date) for r in wh.read_partitioned("cards").collect()] == ["2026-01-01"]
+    days = [dt.date(2026, 1, 1), dt.date(2026, 1, 2)]
+    for day in days:
+        wh.replace_partition(rows, "cards", "snapshot_date", day)
+    got = wh.replace_partition(rows.limit(0), "cards", "snapshot_date", days[1])
+    assert [r.snapshot_date for r in got.collect()] == days[:1]
 
 
 def test_a_load_delivered_again_with_other_ids_is_merged(spark):

@@ -4,6 +4,7 @@ bounds of the approximate reports against exact counts."""
 import datetime as dt
 import os
 import tempfile
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from sitelens.plans import approx, quality
 from sitelens.schemas import INPUTS
 from sitelens.sources.tables import SchemaMismatch
-from sitelens.sources.warehouse import Warehouse
+from sitelens.sources.named_tables import NamedTables
 
 from .conftest import data_dir
 
@@ -61,7 +62,7 @@ def test_validated_loading_quarantines_with_the_first_failing_rule(spark):
         ev("novisit", kind="visit"), ev("nodate", date=None), ev("both", kind="nope", source="XX"),
     ]
     frame(spark, "site_events", rows).coalesce(1).write.parquet(path)
-    wh = Warehouse(spark, location=tempfile.mkdtemp(prefix="validate-wh-"))
+    wh = NamedTables(spark, f"checked_{uuid4().hex}")
     passed = quality.validate_site_events(spark, path, wh)
     assert sorted(r.hrow_id for r in passed.collect()) == ["ok", "ok"]
     reasons = {r.hrow_id: r.reason for r in wh.read("site_events_quarantine").collect()}
@@ -77,7 +78,7 @@ def test_validated_loading_rejects_another_schema(spark):
     folder = tempfile.mkdtemp(prefix="validate-bad-")
     path = os.path.join(folder, "site_events.parquet")
     frame(spark, "site_events", [ev("a")]).withColumn("event_date", F.col("event_date").cast("string")).write.parquet(path)
-    wh = Warehouse(spark, location=tempfile.mkdtemp(prefix="validate-wh-"))
+    wh = NamedTables(spark, f"checked_{uuid4().hex}")
     with pytest.raises(SchemaMismatch):
         quality.validate_site_events(spark, path, wh)
 

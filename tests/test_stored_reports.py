@@ -3,13 +3,13 @@ for the groups of projects and sites."""
 
 import datetime as dt
 import statistics
-import tempfile
+from uuid import uuid4
 
 from sitelens.plans import approx, indicators, jobs, networks, scorecard
 from sitelens.plans import visit_reports as reports
 from sitelens.plans.context import open_run
 from sitelens.schemas import INPUTS
-from sitelens.sources.warehouse import Warehouse
+from sitelens.sources.named_tables import NamedTables
 
 from .conftest import data_dir
 from .support import assert_same_bag
@@ -18,7 +18,7 @@ ROOT = data_dir("sf0.001")
 
 
 def fresh(spark):
-    return Warehouse(spark, location=tempfile.mkdtemp(prefix="stored-wh-"))
+    return NamedTables(spark, f"stored_{uuid4().hex}")
 
 
 def test_scorecard_refresh_equals_the_report(spark):

@@ -3,6 +3,7 @@ order and batching, and resume after a stop without double counting."""
 
 import os
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from sitelens.operators.core import latest_per_key
 from sitelens.plans import indicators as ind
 from sitelens.plans import scorecard as sc
 from sitelens.schemas import INPUTS
-from sitelens.sources.warehouse import Warehouse
+from sitelens.sources.named_tables import NamedTables
 from sitelens.streaming import streams
 from sitelens.streaming.keyed import read_stream, stream_paths
 
@@ -28,7 +29,7 @@ def staged_folder(spark, name, parts, seed):
 
 
 def warehouse(spark):
-    return Warehouse(spark, location=tempfile.mkdtemp(prefix="stream-wh-"))
+    return NamedTables(spark, f"streams_{uuid4().hex}")
 
 
 def test_latest_event_version_in_any_batching(spark):
