@@ -12,8 +12,10 @@ from sitelens.llm import (
     main_text as pages_text,
     perspectives as dialogues,
     phrase_fingerprints as phrases,
+    piece_bpe as pieces,
     repeated_passages as passages,
     simhash_groups,
+    target_sampling as sampling,
     toxic_spans,
     url_aliases,
 )
@@ -94,3 +96,15 @@ def simhash_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def perspectives(spark: SparkSession, root: str) -> DataFrame:
     """Every dialogue from the side of each of its speakers."""
     return dialogues.rotate(read(spark, root, "conversations"))
+
+
+def target_sampling(spark: SparkSession, root: str) -> DataFrame:
+    """How much every document resembles the benchmark, and the rank of those drawn by it."""
+    documents = read(spark, root, "documents").select("doc_id", "text")
+    ranked = sampling.with_ranks(sampling.with_scores(documents, read(spark, root, "benchmark")))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def piece_bpe(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts of every document by a vocabulary of merges, with digests of its tokens and of what they decode to."""
+    return pieces.round_trip(read(spark, root, "documents").select("doc_id", "text"))
