@@ -19,6 +19,7 @@ from sitelens.plans import (
     networks,
     publishing,
     quality,
+    risks,
     scorecard,
     sites,
 )
@@ -50,6 +51,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "monitor_visit_cadence": reports.run_monitor_visit_cadence,
     "monitor_backlog_trend": reports.run_monitor_backlog_trend,
     "conflicting_visit_ends": reports.run_conflicting_visit_ends,
+    "report_age_by_country": reports.run_report_age_by_country,
+    "site_visit_gaps": reports.run_site_visit_gaps,
     # indicators
     "co_status_kpi": indicators.run_co_status_kpi,
     "open_item_age": indicators.run_open_item_age,
@@ -80,6 +83,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "rating_validity_intervals": scorecard.run_rating_validity_intervals,
     "category_rating_history": scorecard.run_category_rating_history,
     "comments_over_limit": scorecard.run_comments_over_limit,
+    "ratings_during_visits": risks.run_ratings_during_visits,
+    "red_rating_comments": risks.run_red_rating_comments,
     "scorecard_refresh": jobs.scorecard_refresh,
     "scorecard_snapshot_append": jobs.scorecard_snapshot_append,
     # data quality
@@ -99,6 +104,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "master_project_groups": networks.run_master_project_groups,
     "facility_site_clusters": networks.run_facility_site_clusters,
     "pi_site_network": networks.run_pi_site_network,
+    "linked_investigators": networks.run_linked_investigators,
     # jobs
     "nightly_site_refresh": jobs.nightly_site_refresh,
     "resumable_nightly_refresh": jobs.resumable_nightly_refresh,

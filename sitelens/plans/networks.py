@@ -10,7 +10,7 @@ compare in plain binary text order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitelens.operators.graph import connected_components
@@ -94,6 +94,62 @@ def pi_site_network(site_history: DataFrame) -> DataFrame:
     )
 
 
+def _one_letter_apart(names: DataFrame) -> DataFrame:
+    """(a, b): links among ``names``, distinct pairs of ``place`` and ``name``, that join all near ones.
+
+    Two names of one place are near if they differ by one letter. Every name is
+    written once without each of its letters. Names that leave the same letters when
+    the one in the same position goes differ in that letter only; a name that leaves
+    another whole name is one letter longer. So all links are found by equal texts,
+    without comparing the names of a place with each other.
+    """
+    node = lambda place, name: F.concat(F.lit("2"), name, F.lit("|"), place)
+    places = F.explode(F.sequence(F.lit(1), F.length("name"))).alias("at")
+    cut = names.select("place", "name", places).select(
+        "place",
+        "at",
+        node(F.col("place"), F.col("name")).alias("a"),
+        F.concat(F.expr("substring(name, 1, at - 1)"), F.expr("substring(name, at + 1)")).alias("rest"),
+    )
+    # As many names as there are letters, at most.
+    alike = Window.partitionBy("place", "at", "rest")
+    replaced = cut.withColumn("b", F.min("a").over(alike)).where("a != b").select("a", "b")
+    whole = names.select("place", F.col("name").alias("rest"), node(F.col("place"), F.col("name")).alias("b"))
+    return replaced.unionByName(cut.join(whole, ["place", "rest"]).select("a", "b"))
+
+
+def linked_investigators(contact_details: DataFrame, site_history: DataFrame) -> DataFrame:
+    """Investigators listed under several ids, and the number of their sites.
+
+    Entries belong to one investigator if they share the id or the e-mail address, or
+    if they are of one city and their names, without capitals, blanks and signs,
+    differ by one letter at most; and so do all entries linked through others.
+    """
+    details = contact_details.where("person_id is not null").select(
+        F.col("person_id").cast("string").alias("person"),
+        F.lower(F.regexp_replace("email", r"^\s+|\s+$", "")).alias("email"),
+        F.regexp_replace(F.lower("listed_name"), r"\P{L}", "").alias("name"),
+        # The length tells where the country ends.
+        F.concat(F.length("country_id"), F.lit("|"), "country_id", "city").alias("place"),
+    )
+    details = materialize(details.distinct())
+    person = F.concat(F.lit("0"), "person").alias("a")
+    named = details.where("name != '' and place is not null")
+    edges = (
+        details.select(person, person.alias("b"))
+        .unionByName(details.where("email != ''").select(person, F.concat(F.lit("1"), "email").alias("b")))
+        .unionByName(named.select(person, F.concat(F.lit("2"), "name", F.lit("|"), "place").alias("b")))
+        .unionByName(_one_letter_apart(named.select("place", "name").distinct()))
+    )
+    persons = _components(edges).where("kind = '0'").select(F.col("id").cast("long").alias("person_id"), "component")
+    groups = persons.groupBy("component").agg(F.min("person_id").alias("investigator_id"), F.count(F.lit(1)).alias("ids"))
+    registered = site_history.select(F.col("int_pi_id").alias("person_id"), "int_site_id").distinct()
+    sites = persons.join(registered, "person_id").groupBy("component").agg(F.count_distinct("int_site_id").alias("sites"))
+    return persons.join(materialize(groups.join(sites, "component", "left")), "component").select(
+        "person_id", "investigator_id", "ids", F.coalesce("sites", F.lit(0)).cast("long").alias("sites")
+    )
+
+
 def run_master_project_groups(
     spark: SparkSession, root: str, params: RunParams | None = None
 ) -> DataFrame:
@@ -108,3 +164,8 @@ def run_facility_site_clusters(
 
 def run_pi_site_network(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
     return pi_site_network(open_run(spark, root, params).tables.site_history)
+
+
+def run_linked_investigators(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    tables = open_run(spark, root, params).tables
+    return linked_investigators(tables.contact_details, tables.site_history)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sitelens import rules
 from sitelens.functions.columns import plain_name
 from sitelens.functions.dates import working_days
-from sitelens.operators.core import latest_per_key
+from sitelens.operators.core import current_snapshot, latest_per_key
 from sitelens.params import RunParams
 from sitelens.plans.context import Run, open_run
 from sitelens.plans.sites import site_detail
@@ -322,6 +322,68 @@ def monitor_backlog_trend(visit_facts: DataFrame, site_events: DataFrame, as_of:
     )
 
 
+def report_age_by_country(
+    visit_facts: DataFrame, site_events: DataFrame, calendar: DataFrame, load: dt.datetime, as_of: dt.date
+) -> DataFrame:
+    """Age of open reports in working days of each country of the visit, without its public holidays.
+
+    The calendar is summed up per country first, so a span of dates costs two lookups
+    however long it is. A report has no row for a country whose calendar lacks the
+    visit's end or the reporting day.
+    """
+    keys = ["project_code", "int_site_id", "int_site_visit_id"]
+    ended = F.to_date("visit_end_date")
+    reports = visit_facts.where((ended <= F.lit(as_of)) & F.col("mvr_completion_date").isNull()).groupBy(*keys)
+    events = current_snapshot(site_events, load).where("record_kind = 'visit'").select(
+        F.col("project_id").alias("project_code"), "int_site_id", F.col("visit_id").alias("int_site_visit_id"), "country_id",
+        (F.col("event_type") == "SMC").alias("smc"),
+    )
+    short = events.groupBy(*keys).agg(F.coalesce(F.bool_or("smc"), F.lit(False)).alias("smc"))
+    countries = events.where("country_id is not null").select(*keys, "country_id").distinct()
+    weekday = ~F.col("day_of_week_short_desc").isin("SAT", "SUN")
+    free = F.col("holiday_name").isNotNull()
+    # A country has a row for each date, however many reports there are.
+    so_far = Window.partitionBy("country_id").orderBy("iso_date")
+    days = calendar.distinct().select("country_id", F.col("iso_date").alias("end"), *(
+        column.alias(name)
+        for name, is_day in {"worked": weekday & ~free, "closed": weekday & free}.items()
+        for column, name in [(F.count_if(is_day).over(so_far), name), (is_day.cast("int"), f"{name}_here")]
+    ))
+    today = days.where(F.col("end") == F.lit(as_of)).select("country_id", *(F.col(c).alias(f"{c}_today") for c in ("worked", "closed")))
+    since = lambda c: (F.col(f"{c}_today") - F.col(c) + F.col(f"{c}_here")).cast("int")
+    aged = (
+        reports.agg(F.min(ended).alias("end"))
+        .join(countries, keys)
+        .join(short, keys)
+        .join(days, ["country_id", "end"])
+        .join(today, "country_id")
+    )
+    limit = F.when(F.col("smc"), rules.REPORT_LIMITS["SMC"]).otherwise(rules.REPORT_LIMITS["IMV"])
+    return aged.select(
+        *keys, "country_id", since("worked").alias("working_days"), since("closed").alias("holidays"), (since("worked") > limit).alias("overdue")
+    )
+
+
+def site_visit_gaps(site_events: DataFrame, visit_facts: DataFrame, load: dt.datetime, as_of: dt.date) -> DataFrame:
+    """Days since the last visit of every active site, with the next planned one.
+
+    A site is active from its activation until it is closed. One never visited counts
+    from its activation.
+    """
+    site, day, today = ["project_id", "int_site_id"], F.to_date("event_date"), F.lit(as_of)
+    milestone = lambda name: (F.col("record_kind") == "milestone") & (F.col("event_type") == name) & (day <= today)
+    events = current_snapshot(site_events, load).groupBy(*site).agg(
+        F.min(F.when(milestone("SITE_ACTIVATED"), day)).alias("activated"),
+        F.coalesce(F.bool_or(milestone("SITE_CLOSED")), F.lit(False)).alias("closed"),
+        F.min(F.when((F.col("record_kind") == "visit") & (day > today), day)).alias("next_planned"),
+    )
+    ended = F.to_date("visit_end_date")
+    visits = visit_facts.where(ended <= today).groupBy(F.col("project_code").alias("project_id"), "int_site_id").agg(F.max(ended).alias("last_visit"))
+    return events.where("activated is not null and not closed").join(visits, site, "left").select(
+        *site, "activated", "last_visit", "next_planned", F.datediff(today, F.greatest("activated", "last_visit")).alias("days_without_visit")
+    )
+
+
 # -- runs over stored inputs -----------------------------------------------
 def _detail(run: Run) -> DataFrame:
     t = run.tables
@@ -418,3 +480,16 @@ def run_monitor_backlog_trend(
 ) -> DataFrame:
     run = open_run(spark, root, params)
     return monitor_backlog_trend(run.tables.visit_facts, run.tables.site_events, run.params.as_of)
+
+
+def run_report_age_by_country(
+    spark: SparkSession, root: str, params: RunParams | None = None
+) -> DataFrame:
+    run = open_run(spark, root, params)
+    t, p = run.tables, run.params
+    return report_age_by_country(t.visit_facts, t.site_events, t.country_calendar, p.load, p.as_of)
+
+
+def run_site_visit_gaps(spark: SparkSession, root: str, params: RunParams | None = None) -> DataFrame:
+    run = open_run(spark, root, params)
+    return site_visit_gaps(run.tables.site_events, run.tables.visit_facts, run.params.load, run.params.as_of)

@@ -44,6 +44,13 @@ INPUTS: dict[str, T.StructType] = {
     "people": _struct(
         ("person_id", L), ("source", S), ("first_name", S), ("last_name", S),
     ),
+    "contact_details": _struct(
+        ("person_id", L), ("source", S), ("listed_name", S), ("email", S), ("city", S),
+        ("country_id", S),
+    ),
+    "country_calendar": _struct(
+        ("iso_date", DATE), ("country_id", S), ("day_of_week_short_desc", S), ("holiday_name", S),
+    ),
     "site_facilities": _struct(
         ("int_site_id", S), ("int_facility_id", L), ("facility_name", S),
         ("primary_flag", S), ("active_flag", S),
