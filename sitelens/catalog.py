@@ -22,6 +22,7 @@ from sitelens.plans import (
     risks,
     scorecard,
     sites,
+    upkeep,
 )
 from sitelens.plans import visit_reports as reports
 from sitelens.streaming import streams
@@ -113,6 +114,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "incremental_site_detail": jobs.incremental_site_detail,
     "publish_reporting_tables": publishing.publish_reporting_tables,
     "site_load_audit": publishing.site_load_audit,
+    "visit_report_upkeep": upkeep.visit_report_upkeep,
     # streaming
     "site_events_stream_latest": streams.run_site_events_stream_latest,
     "open_reports_stream": streams.run_open_reports_stream,

@@ -44,3 +44,12 @@ def working_days(start: str | Column | dt.date, end: str | Column | dt.date) ->
 def calendar_days(start: str | Column | dt.date, end: str | Column | dt.date) -> Column:
     """Whole calendar days from ``start`` to ``end``; negative when start is later."""
     return F.datediff(_as_date(end), _as_date(start))
+
+
+def worked_through(start: str | Column | dt.date, days: int | Column) -> Column:
+    """First date up to which more than ``days`` working days have passed since ``start``.
+
+    From then on ``working_days(start, date) > days``.
+    """
+    n = weekdays_before(start) + days
+    return F.date_from_unix_date((F.floor(n / 5) * 7 + F.pmod(n, F.lit(5)) + _MONDAY_EPOCH).cast("int"))

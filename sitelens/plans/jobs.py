@@ -306,23 +306,28 @@ def apply_loads(tables: NamedTables, updates: DataFrame) -> DataFrame:
     return tables.point(CURRENT_EVENTS, _merged_copy(tables, updates))
 
 
+def load_marks(site_events: DataFrame) -> list[tuple]:
+    """(instant, number of rows, sum of their ids' hashes) of each load.
+
+    That tells loads apart, as rows of one load with the same id are copies. There is
+    one for each load, however many events they hold.
+    """
+    ids = F.sum(F.xxhash64("hrow_id").cast("decimal(20,0)"))
+    return [*map(tuple, site_events.groupBy("last_processed_date").agg(F.count(F.lit(1)), ids).collect())]
+
+
 def site_events_upsert(
     spark: SparkSession, root: str, params: RunParams | None = None, warehouse: NamedTables | None = None
 ) -> DataFrame:
     """Merge the loads of ``site_events`` into the current-version table.
 
-    A load is known by its instant, its number of rows and the sum of their ids'
-    hashes, as rows of one load with the same id are copies. The loads merged so
-    far are listed for each stored copy of the table. If two runs merge at once and
-    one copy replaces the other, the next run finds and merges what is missing.
+    The loads merged so far are listed for each stored copy of the table. If two runs
+    merge at once and one copy replaces the other, the next run finds and merges what
+    is missing.
     """
     run = open_run(spark, root, params, warehouse)
     tables, events = run.state, run.tables.site_events.select(*INPUTS["site_events"].names)
-    stamp = F.col("last_processed_date")
-    ids = F.sum(F.xxhash64("hrow_id").cast("decimal(20,0)"))
-    # A row for each load: few, however many events they hold.
-    loads = events.groupBy(stamp).agg(F.count(F.lit(1)).alias("n_rows"), ids.alias("ids"))
-    found = set(map(tuple, loads.collect()))
+    stamp, found = F.col("last_processed_date"), set(load_marks(events))
     current, merged = tables.location(CURRENT_EVENTS), set()
     if current and tables.exists(MERGED_LOADS):
         listed = tables.read(MERGED_LOADS).where(F.col("copy") == current.rsplit("/", 1)[1]).drop("copy")
@@ -334,7 +339,7 @@ def site_events_upsert(
         wanted = stamp.isin([load for load in new if load is not None])
         events = events.where(wanted | stamp.isNull() if None in new else wanted)
     folder = _merged_copy(tables, events)
-    listed = spark.createDataFrame(list(found | merged), loads.schema).coalesce(1)
+    listed = spark.createDataFrame(list(found | merged), "load timestamp_ntz, n_rows long, ids decimal(38,0)").coalesce(1)
     tables.add_partitions(listed.withColumn("copy", F.lit(folder.rsplit("/", 1)[1])), MERGED_LOADS, "copy")
     return tables.point(CURRENT_EVENTS, folder)
 
