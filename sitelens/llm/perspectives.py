@@ -7,15 +7,15 @@ system turns. ``learned`` gives the stretches of the text that count for the
 loss, in code points with exclusive ends: the assistant's words and the mark
 that ends its turn.
 
-Long dialogues are rendered in parts of ``part_turns`` turn numbers, so that no
-task gathers a whole one and no row grows without bound.
+A dialogue is one text for each speaker, with all its turns. It is put together once
+and rendered for all of them where it stands.
 
 Repeated rows of a numbered turn count once; different texts of one turn stand in
-the order of speaker and text. Turns without a number come last, each row as a
-turn of its own since a speaker may say the same again, in parts dealt by a hash
-of their text and, for equal ones, in turn. A turn without a speaker is rendered as a user without a name, and
-nobody takes its part. A null text is empty. Rows without a dialogue id belong
-to no dialogue and are left out, and so are dialogues without a speaker.
+the order of speaker and text. Turns without a number come last, in the same order,
+each row as a turn of its own since a speaker may say the same again. A turn without
+a speaker is rendered as a user without a name, and nobody takes its part. A null text
+is empty. Rows without a dialogue id belong to no dialogue and are left out, and so
+are dialogues without a speaker. Columns that are not named here are left out.
 """
 
 from __future__ import annotations
@@ -26,9 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PART_TURNS = 256
-#: Parts for the turns without a number.
-_LOOSE_PARTS = 64
+#: Characters that are handed on at once.
+_HANDED_ON = 8 << 20
 START, END = "<|im_start|>", "<|im_end|>"
 
 
@@ -48,41 +47,45 @@ def render(turns: list[tuple[str | None, str]], assistant: str, system: str = "s
     return "".join(out), learned
 
 
-_RESULT = "conv_id long, assistant string, part long, n_turns long, text string, learned array<struct<start:long,end:long>>"
+_RESULT = "conv_id long, assistant string, n_turns long, text string, learned array<struct<start:long,end:long>>"
 
 
-def rotate(conversations: DataFrame, part_turns: int = PART_TURNS, system: str = "system") -> DataFrame:
-    """(conv_id, assistant, part, n_turns, text, learned): each part of each dialogue for each speaker."""
-    speaker = F.when(F.col("role") != "", F.col("role"))
+def rotate(conversations: DataFrame, system: str = "system") -> DataFrame:
+    """(conv_id, assistant, n_turns, text, learned): each dialogue for each of its speakers."""
     said = conversations.where("conv_id is not null").select(
-        "conv_id", "turn", speaker.alias("speaker"), F.coalesce("text", F.lit("")).alias("text")
-    )
-    rows = said.groupBy(*said.columns).agg(F.count(F.lit(1)).alias("rows"))
-    last = F.when(F.col("turn").isNull(), F.col("rows") - 1).otherwise(0)
-    rows = rows.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), last)))
-    loose = -1 - F.pmod(F.pmod(F.xxhash64("text"), F.lit(_LOOSE_PARTS)) + F.col("copy"), F.lit(_LOOSE_PARTS))
-    turns = rows.select(
         "conv_id",
-        F.coalesce(F.floor(F.col("turn") / part_turns), loose).alias("part"),
         F.col("turn").isNull().alias("loose"),
         "turn",
-        "speaker",
-        "text",
+        F.when(F.col("role") != "", F.col("role")).alias("speaker"),
+        F.coalesce("text", F.lit("")).alias("text"),
     )
-    dialogue = F.sort_array(F.collect_list(F.struct("loose", "turn", "speaker", "text"))).alias("turns")
-    parts = turns.groupBy("conv_id", "part").agg(dialogue)
-    speakers = turns.where((F.col("speaker") != system)).select("conv_id", F.col("speaker").alias("assistant")).distinct()
+    turns = said.groupBy(*said.columns).agg(F.count(F.lit(1)).alias("rows"))
+    ordered = F.sort_array(F.collect_list(F.struct("loose", "turn", "speaker", "text", "rows")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        types = [pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.string()]
+        types = [pa.int64(), pa.string(), pa.int64(), pa.string()]
         types.append(pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))
+        names = ["conv_id", "assistant", "n_turns", "text", "learned"]
+        rows: list[tuple] = []
+        size = 0
+
+        def handed_on() -> pa.RecordBatch:
+            batch = pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows), types)], names)
+            rows.clear()
+            return batch
+
         for batch in batches:
-            rows = []
-            for conv, part, said, assistant in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "part", "turns", "assistant"))):
-                text, learned = render([(t["speaker"], t["text"]) for t in said], assistant, system)
-                rows.append((conv, assistant, part, len(said), text, learned))
-            if rows:
-                names = ["conv_id", "assistant", "part", "n_turns", "text", "learned"]
-                yield pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows), types)], names)
-
-    return parts.join(speakers, "conv_id").mapInArrow(run, _RESULT)
+            for at in range(batch.num_rows):
+                conv, found = batch.column("conv_id")[at].as_py(), batch.column("turns")[at].as_py()
+                told = [(t["speaker"], t["text"]) for t in found for _ in range(t["rows"] if t["loose"] else 1)]
+                for assistant in sorted({speaker for speaker, _ in told} - {None, system}):
+                    text, learned = render(told, assistant, system)
+                    rows.append((conv, assistant, len(told), text, learned))
+                    size += len(text)
+                    if size > _HANDED_ON:
+                        yield handed_on()
+                        size = 0
+        if rows:
+            yield handed_on()
+
+    return turns.groupBy("conv_id").agg(ordered.alias("turns")).mapInArrow(run, _RESULT)
