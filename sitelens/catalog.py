@@ -113,6 +113,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "site_events_upsert": jobs.site_events_upsert,
     "incremental_site_detail": jobs.incremental_site_detail,
     "publish_reporting_tables": publishing.publish_reporting_tables,
+    "project_extracts": publishing.project_extracts,
     "site_load_audit": publishing.site_load_audit,
     "visit_report_upkeep": upkeep.visit_report_upkeep,
     # streaming
@@ -121,6 +122,7 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "latest_rating_stream": streams.run_latest_rating_stream,
     "query_aging_stream": streams.run_query_aging_stream,
     "weekly_site_activity": streams.run_weekly_site_activity,
+    "long_red_alerts": streams.run_long_red_alerts,
     # approximate
     "approx_sites_per_project": approx.run_approx_sites_per_project,
     "approx_query_age_quantiles": approx.run_approx_query_age_quantiles,

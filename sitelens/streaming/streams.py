@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sitelens import rules
@@ -188,6 +188,43 @@ def weekly_activity(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     )
 
 
+# -- indicators that stay red -----------------------------------------------
+def red_times_stream(source: DataFrame, paths: StreamPaths) -> None:
+    """Per entity, indicator and time of a rating: whether any of its ratings is red.
+
+    All times are kept, since a rating may arrive after later ones and cut a red
+    spell in two.
+    """
+    known = source.where(
+        F.col("alt_structure").isin(*rules.INDICATOR_CODES) & F.col("action_date").isNotNull()
+    )
+    red = F.coalesce(F.col("new_value") == "V03", F.lit(False))
+    run_keyed_aggregation(known, ["structure_code", "alt_structure", "action_date"], [F.max(red).alias("red")], paths)
+
+
+def long_red_spells(times: DataFrame, now: dt.datetime, days: int = 30) -> DataFrame:
+    """Spells of red in ``times`` that last longer than ``days``, with the moment of the alert.
+
+    A spell goes on until a rating that isn't red, or until ``now``: no further
+    rating is needed to raise the alert.
+    """
+    instant = F.lit(now).cast("timestamp_ntz")
+    order = Window.partitionBy("structure_code", "alt_structure").orderBy("action_date")
+    turns = times.where(F.col("action_date") <= instant).withColumn("before", F.coalesce(F.lag("red").over(order), F.lit(False)))
+    spells = turns.where("red != before").withColumn("until", F.coalesce(F.lead("action_date").over(order), instant))
+    alert = F.col("action_date") + F.make_dt_interval(F.lit(days))
+    return spells.where(F.col("red") & (F.col("until") > alert)).select(
+        "structure_code", "alt_structure", F.col("action_date").alias("red_since"), alert.alias("alert_at")
+    )
+
+
+def long_red_alerts(spark: SparkSession, paths: StreamPaths, now: dt.datetime) -> DataFrame:
+    state = latest_state(spark, paths, ["structure_code", "alt_structure", "action_date"])
+    if state is None:
+        state = _empty(spark, "structure_code bigint, alt_structure string, action_date timestamp_ntz, red boolean")
+    return long_red_spells(state, now)
+
+
 # -- runs over stored inputs -----------------------------------------------
 def _source(run, name: str, files_per_batch: int | None = None) -> DataFrame:
     return stream_table(run.spark, run.root, name, INPUTS[name], files_per_batch)
@@ -236,3 +273,12 @@ def run_weekly_site_activity(
     paths = stream_paths(spark, run.state, "weekly_site_activity")
     weekly_activity_stream(_source(run, "site_events"), paths)
     return weekly_activity(spark, paths)
+
+
+def run_long_red_alerts(
+    spark: SparkSession, root: str, params: RunParams | None = None, warehouse: NamedTables | None = None
+) -> DataFrame:
+    run = open_run(spark, root, params, warehouse)
+    paths = stream_paths(spark, run.state, "long_red_alerts")
+    red_times_stream(_source(run, "rating_history"), paths)
+    return long_red_alerts(spark, paths, run.params.load)

@@ -1,12 +1,15 @@
 """Streaming reports end equal to their batch versions, whatever the arrival
 order and batching, and resume after a stop without double counting."""
 
+import datetime as dt
 import os
 import tempfile
+from collections import defaultdict
 from uuid import uuid4
 
 from pyspark.sql import functions as F
 
+from sitelens import rules
 from sitelens.operators.core import latest_per_key
 from sitelens.plans import indicators as ind
 from sitelens.plans import scorecard as sc
@@ -136,3 +139,36 @@ def test_tables_stored_as_folders_give_the_same_results(spark):
             wh = warehouse(spark)
             assert expected and len(run(spark, folder, warehouse=wh).collect()) == len(expected)
             assert_same_bag(run(spark, folder, warehouse=wh).collect(), expected, f"{name} again")
+
+
+def red_spells(rows, now, days=30):
+    """Long red spells by walking through each indicator's ratings."""
+    red = defaultdict(dict)
+    for r in rows:
+        if r.action_date and r.action_date <= now and r.alt_structure in rules.INDICATOR_CODES:
+            times = red[r.structure_code, r.alt_structure]
+            times[r.action_date] = times.get(r.action_date, False) or r.new_value == "V03"
+    found = set()
+    for key, times in red.items():
+        since = None
+        for at, is_red in [*sorted(times.items()), (now, False)]:
+            if since and not is_red and at - since > dt.timedelta(days):
+                found.add((*key, since, since + dt.timedelta(days)))
+            since = (since or at) if is_red else None
+    return found
+
+
+def test_long_red_alerts_in_any_batching(spark):
+    ratings = spark.read.schema(INPUTS["rating_history"]).parquet(os.path.join(data_dir("sf0.01"), "rating_history.parquet"))
+    rows, now = ratings.collect(), dt.datetime(2026, 12, 31, 2)
+    expected = red_spells(rows, now)
+    assert len(expected) > 5
+    folder, wh = tempfile.mkdtemp(prefix="stream-red-"), warehouse(spark)
+    paths = stream_paths(spark, wh, "red")
+    # Late ratings arrive first, some rows twice, and the stream stops in between.
+    late_first = sorted(rows, key=lambda r: str(r.action_date), reverse=True)
+    for part in (late_first[::3], late_first[1::3] + late_first[:20], late_first[2::3]):
+        spark.createDataFrame(part, INPUTS["rating_history"]).write.mode("append").parquet(folder)
+        streams.red_times_stream(read_stream(spark, folder, INPUTS["rating_history"], files_per_batch=3), paths)
+    assert set(map(tuple, streams.long_red_alerts(spark, paths, now).collect())) == expected
+    assert streams.long_red_alerts(spark, stream_paths(spark, wh, "none"), now).count() == 0
