@@ -16,6 +16,7 @@ from sitelens.plans import (
     comparisons,
     indicators,
     jobs,
+    layouts,
     networks,
     publishing,
     quality,
@@ -112,6 +113,8 @@ REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "promote_site_detail": jobs.promote_site_detail,
     "site_events_upsert": jobs.site_events_upsert,
     "incremental_site_detail": jobs.incremental_site_detail,
+    "marked_snapshot": layouts.run_marked_snapshot,
+    "site_detail_by_buckets": layouts.run_site_detail_by_buckets,
     "publish_reporting_tables": publishing.publish_reporting_tables,
     "project_extracts": publishing.project_extracts,
     "site_load_audit": publishing.site_load_audit,

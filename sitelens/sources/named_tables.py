@@ -51,14 +51,17 @@ class NamedTables:
         about = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)}")
         return about.where("col_name = 'Location'").first()["data_type"]
 
-    def _create(self, table: str, schema: StructType, by: str | None = None) -> None:
-        """Create ``table`` unless it has these columns already; one with others is dropped."""
+    def _create(self, table: str, schema: StructType, by: str | None = None, layout: str = "") -> None:
+        """Create ``table`` unless it has these columns already; one with others is dropped.
+
+        It is partitioned by the column ``by``, or has another ``layout`` in SQL.
+        """
         if self.exists(table) and self.read(table).dtypes != [(f.name, f.dataType.simpleString()) for f in schema]:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
-        partitioned = f"PARTITIONED BY (`{by}`)" if by else ""
+        layout = f"PARTITIONED BY (`{by}`)" if by else layout
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({schema.toDDL()}) USING orc "
-            f"OPTIONS (compression 'snappy') {partitioned} LOCATION {_text(f'{self.folder}/{table}/{uuid4().hex}')}"
+            f"OPTIONS (compression 'snappy') {layout} LOCATION {_text(f'{self.folder}/{table}/{uuid4().hex}')}"
         )
 
     # -- whole tables ---------------------------------------------------------
@@ -87,6 +90,22 @@ class NamedTables:
         """
         return self.point(table, self.write(rows, table, schema, run))
 
+    def replace_bucketed(self, rows: DataFrame, table: str, by: str, buckets: int) -> DataFrame:
+        """Make ``rows`` the contents of ``table``, dealt into ``buckets`` by the column ``by``.
+
+        Joins and groups by that column then find equal values together and don't
+        move the rows again. The number of buckets of a table stays as it was created.
+        """
+        folder, new = f"{self.folder}/{table}/copy-{uuid4().hex}", self.name(f"{table}_{uuid4().hex}")
+        # Rows of one bucket come from one task, so that each is one file.
+        dealt = rows.repartition(buckets, by).write.format("orc").bucketBy(buckets, by).sortBy(by)
+        dealt.option("compression", "snappy").option("path", folder).saveAsTable(new)
+        self._create(table, rows.schema, layout=f"CLUSTERED BY (`{by}`) SORTED BY (`{by}`) INTO {buckets} BUCKETS")
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION {_text(folder)}")
+        self.spark.sql(f"DROP TABLE {new}")
+        self.spark.catalog.refreshTable(self.name(table))
+        return self.read(table)
+
     # -- partitions -----------------------------------------------------------
     def replace_partition(self, rows: DataFrame, table: str, by: str, value: str | dt.date) -> DataFrame:
         """Make ``rows`` the partition of ``table`` where ``by`` is ``value``; return the whole table."""
@@ -112,7 +131,8 @@ class NamedTables:
         # Spelled in hexadecimal digits, any value makes a plain folder name.
         spelled = F.concat(F.lit("x"), F.hex(F.col(by).cast("string")))
         named = rows.where(F.col(by).isNotNull()).withColumn("__part", spelled).drop(by)
-        named.write.partitionBy("__part").option("compression", "snappy").orc(folder)
+        # Few files for each value, however its rows are dealt; large ones are split.
+        named.hint("rebalance", "__part").write.partitionBy("__part").option("compression", "snappy").orc(folder)
         found = self.spark.read.schema(StructType([*named.schema])).orc(folder).select("__part").distinct().collect()
         if found:
             parts = (f"PARTITION (`{by}` = {_text(bytes.fromhex(p[1:]).decode())}) LOCATION {_text(f'{folder}/__part={p}')}" for (p,) in found)
