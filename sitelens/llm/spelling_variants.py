@@ -1,11 +1,12 @@
 """Words grouped with the spelling they most likely vary.
 
 Two words are near if one inserted, deleted or replaced character makes one of the
-other. Cut the shorter word in two halves: one edit leaves one of them whole, where
-it was if the edit comes after it, else moved by the difference in length. So the
-halves of every word are joined with the grams that stand in those places in words
-as long or one longer, and the pairs found that way are verified. No pairs are made
-among words that only share a common part elsewhere.
+other. Cut the shorter word in two chunks: one edit leaves one of them whole, where
+it was if the edit comes after it, else moved by the difference in length. The same
+holds for the two halves of the chunk that is hit. So every word is joined by a whole
+chunk and the whole half of the other one with the grams that stand in those places
+in words as long or one longer, and the pairs found that way are verified. Words that
+share a common beginning or ending only are never compared.
 
 A word's ``form`` is its most frequent near word if that one is much more frequent,
 and its ``root`` the end of the chain of forms. Every step of the chain multiplies
@@ -62,24 +63,28 @@ def word_counts(texts: DataFrame, least_length: int = 7, least_count: int = 2) -
 def near_pairs(words: DataFrame) -> DataFrame:
     """(a, a_n, b, b_n) of all near words in ``words``, each pair once."""
 
-    def halves(length: Column, moved: int) -> Column:
-        """Where a word of ``length`` has its halves, read off ``word``, which is longer by ``moved``."""
+    def cuts(length: Column) -> list[Column]:
+        """Where the halves of both chunks of a word of ``length`` begin, and its end."""
         half = F.shiftright(length, 1)
-        first, second = F.substring("word", F.lit(1), half), F.substring("word", half + 1 + moved, length)
-        part = lambda i, gram: F.struct(length.alias("length"), F.lit(i).alias("half"), gram.alias("gram"))
-        return F.array(part(0, first), part(1, second))
+        return [F.lit(0), F.shiftright(half, 1), half, half + F.shiftright(length - half, 1), length]
+
+    def grams(length: Column, moved: int) -> Column:
+        """What is left of a word of ``length`` if one of the four is hit, read off ``word``, longer by ``moved``."""
+        at = cuts(length)
+        left = (F.concat(F.substring("word", F.lit(1), a), F.substring("word", b + 1 + moved, length)) for a, b in zip(at, at[1:]))
+        return F.array(*(F.struct(length.alias("length"), F.lit(hit).alias("hit"), gram.alias("gram")) for hit, gram in enumerate(left)))
 
     size = F.length("word")
-    chunks = words.select(F.col("word").alias("a"), F.col("n").alias("a_n"), F.explode(halves(size, 0)).alias("key"))
-    grams = words.select(
-        F.col("word").alias("b"), F.col("n").alias("b_n"), F.explode(F.concat(halves(size, 0), halves(size - 1, 1))).alias("key")
+    short = words.select(F.col("word").alias("a"), F.col("n").alias("a_n"), F.explode(grams(size, 0)).alias("key"))
+    long = words.select(
+        F.col("word").alias("b"), F.col("n").alias("b_n"), F.explode(F.concat(grams(size, 0), grams(size - 1, 1))).alias("key")
     )
-    first = F.shiftright(F.length("a"), 1)
-    # Words that share both halves' grams meet twice.
-    once = (F.col("key.half") == 0) | (F.substring("a", F.lit(1), first) != F.substring("b", F.lit(1), first))
+    # A pair may meet several times; it counts where the first difference lies.
+    end = F.array(*cuts(F.length("a")))[F.col("key.hit") + 1]
+    once = (F.col("key.hit") == 3) | (F.substring("a", F.lit(1), end) != F.substring("b", F.lit(1), end))
     ordered = (F.length("a") < F.length("b")) | (F.col("a") < F.col("b"))
     near = F.levenshtein("a", "b", 1) == 1
-    return chunks.join(grams, "key").where(once & ordered & near).select("a", "a_n", "b", "b_n")
+    return short.join(long, "key").where(once & ordered & near).select("a", "a_n", "b", "b_n")
 
 
 def _roots(forms: DataFrame) -> DataFrame:
