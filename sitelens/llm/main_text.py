@@ -2,7 +2,8 @@
 
 A page is read into blocks of text. A classifier gives each block a weight: how
 much more likely it is content than boilerplate, from the elements around it,
-their class and id names, its length and its share of link text. Blocks that
+their class and id names, its length and its share of link text. Inner elements tell
+more than outer ones, so an article counts even if the whole page is a form. Blocks that
 follow one another, and blocks of one parent element, are likely of one kind,
 which gives a cost for telling them apart. The labelling of least total cost is
 the minimum cut of a graph in which the weights are capacities to the two
@@ -34,7 +35,9 @@ _HOLDERS = frozenset(
     "html body main article section div nav header footer aside form ul ol dl menu table blockquote figure fieldset details dialog".split()
 )
 _BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th pre address figcaption summary legend caption hr center option".split())
-_BOILERPLATE = frozenset("nav footer aside form menu dialog fieldset".split())
+#: Elements that are boilerplate with all they hold, and elements that may hold a whole page.
+_BOILERPLATE = frozenset("nav footer aside menu dialog".split())
+_MAYBE_BOILERPLATE = frozenset("form fieldset header".split())
 #: Words in class and id names of boilerplate and of content.
 _BOILERPLATE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies
@@ -42,6 +45,10 @@ _BOILERPLATE_WORDS = frozenset(
     recommended related respond share sharing sidebar signup skip social sponsor sponsored subscribe toolbar widget""".split()
 )
 _CONTENT_WORDS = frozenset("article content entry main post story text".split())
+#: Words that make a name tell how the page looks, as in "has-sidebar" or "comments-open".
+_STATE_WORDS = frozenset("has no with without is open opened closed fixed sticky enabled disabled left right".split())
+#: Log-odds of content that elements give to what they hold; beyond the last, nothing inside counts.
+CONTENT, UNLIKELY, NEVER = 6.0, -8.0, -20.0
 
 _TAG = re.compile(r"<(?:!--.*?(?:-->|$)|[!?][^>]*>|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>)", re.S)
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -49,51 +56,60 @@ _WORD = re.compile(r"[a-z]+")
 _ENDS = {name: re.compile(rf"</{name}\b[^>]*>", re.I) for name in _SKIPPED}
 
 #: Costs of telling apart blocks that follow one another, and blocks of one parent.
-NEXT, SIBLINGS = 0.6, 0.8
+NEXT, SIBLINGS = 0.6, 1.0
 
 
 class _Holder(NamedTuple):
     """An open element that holds blocks, numbered in page order."""
 
     name: str
-    kind: int
+    odds: float
     number: int
 
 
-def _kind(name: str, attributes: str, outer: int) -> int:
-    """1 inside content, -1 inside boilerplate, 0 if nothing tells; boilerplate stays."""
-    if outer < 0 or name in _BOILERPLATE or (name == "header" and outer == 0):
-        return -1
-    if name in ("html", "body"):
-        return 0
-    words = set(_WORD.findall(" ".join("".join(m) for m in _NAMES.findall(attributes)).lower())) if attributes else ()
-    if words and not _BOILERPLATE_WORDS.isdisjoint(words) and (outer == 0 or _CONTENT_WORDS.isdisjoint(words)):
-        return -1
-    return 1 if outer > 0 or name in ("article", "main") else 0
+def _odds(name: str, attributes: str, outer: float) -> float:
+    """Log-odds of content inside an element, from its names and the odds around it."""
+    if outer <= NEVER / 2 or name in ("html", "body"):
+        return outer
+    found = 0.0
+    if name in _BOILERPLATE or _names_boilerplate(attributes, outer > 0):
+        found = NEVER
+    elif name in _MAYBE_BOILERPLATE:
+        # The header of an article belongs to it.
+        found = UNLIKELY if name != "header" or outer <= 0 else 0.0
+    elif name in ("article", "main"):
+        found = CONTENT
+    return outer / 2 + found if found else outer
 
 
-def _weight(text: str, linked: int, heading: bool, kind: int) -> float:
+def _names_boilerplate(attributes: str, in_content: bool) -> bool:
+    if not attributes:
+        return False
+    names = (set(_WORD.findall(n)) for n in " ".join("".join(m) for m in _NAMES.findall(attributes)).lower().split())
+    words = set().union(*(n for n in names if n.isdisjoint(_STATE_WORDS)))
+    return not _BOILERPLATE_WORDS.isdisjoint(words) and not (in_content and not _CONTENT_WORDS.isdisjoint(words))
+
+
+def _weight(text: str, linked: int, heading: bool, odds: float) -> float:
     """Log-odds that a block is content."""
-    if kind:
-        return 6.0 * kind
     links = linked / len(text)
     prose = len(text) >= 80 or (len(text) >= 30 and text[-1] in ".!?…。")
-    return (1.6 if prose else 0.2 if heading else -0.8) - 4.0 * links
+    return odds + (1.6 if prose else 0.2 if heading else -0.8) - 4.0 * links
 
 
 def blocks(html: str) -> list[tuple[str, float, int]]:
     """(text, weight, parent) of each block in page order."""
     found: list[tuple[str, float, int]] = []
-    holders, held, at = [_Holder("", 0, 0)], [], 0
-    link, linked, leaf, heading = False, 0, 0, False
+    holders, held, at = [_Holder("", 0.0, 0)], [], 0
+    link, linked, leaf, heading = False, 0, None, False
 
     def close() -> None:
         nonlocal linked, leaf, heading
         if held and (text := " ".join(unescape("".join(held)).split())):
-            kind = -1 if leaf < 0 else holders[-1].kind
-            found.append((text, _weight(text, min(linked, len(text)), heading, kind), holders[-1].number))
+            odds = holders[-1].odds if leaf is None else leaf
+            found.append((text, _weight(text, min(linked, len(text)), heading, odds), holders[-1].number))
         held.clear()
-        linked, leaf, heading = 0, 0, False
+        linked, leaf, heading = 0, None, False
 
     opened = 0
     while tag := _TAG.search(html, at):
@@ -114,14 +130,14 @@ def blocks(html: str) -> list[tuple[str, float, int]]:
             close()
             if not ending:
                 opened += 1
-                holders.append(_Holder(name, _kind(name, attributes, holders[-1].kind), opened))
+                holders.append(_Holder(name, _odds(name, attributes, holders[-1].odds), opened))
             elif any(h.name == name for h in holders):
                 while holders.pop().name != name:
                     pass
         elif name in _BLOCKS:
             close()
             if not ending:
-                leaf = _kind(name, attributes, holders[-1].kind) if attributes else 0
+                leaf = _odds(name, attributes, holders[-1].odds) if attributes else None
                 heading = name[0] == "h" and name[1:].isdigit()
         elif name == "br":
             held.append(" ")

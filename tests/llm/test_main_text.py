@@ -6,6 +6,8 @@ The pages are made up for the test.
 import itertools
 import random
 
+import pytest
+
 from sitelens.llm import main_text as mt
 
 PAGE = """<!DOCTYPE html><html><head><title>Title</title><style>p{}</style><script>var x = "</p><p>no</p>";</script></head>
@@ -32,6 +34,31 @@ def test_page_without_an_article_element():
     assert mt.main_text(html) == f"Heading\n{prose}\nYes.\n{prose}"
 
 
+ARTICLE = """<p>This is the text of the article, long enough to look like a sentence of prose.</p><p>Short.</p>
+<p><a href="/x">All of it a link</a></p><p>It ends with another sentence that is long enough.</p>"""
+LINES = [
+    "This is the text of the article, long enough to look like a sentence of prose.", "Short.", "All of it a link",
+    "It ends with another sentence that is long enough.",
+]
+
+
+@pytest.mark.parametrize("page", [
+    '<main class="site-main has-sidebar">{}</main>',
+    '<article class="post comments-open">{}</article>',
+    '<div class="wrap header-fixed"><article>{}</article></div>',
+    '<form id="page"><nav><a href="/">Home</a></nav><article>{}</article><footer>All rights reserved by those who made this.</footer></form>',
+])
+def test_outer_elements_do_not_hide_an_article(page):
+    assert mt.main_text(page.format(ARTICLE)).split("\n") == LINES
+
+
+def test_the_cut_overrules_the_classifier():
+    weights = {text: weight for text, weight, _ in mt.blocks(f"<form><article>{ARTICLE}</article></form>")}
+    # A line of links in a page-wide form looks like a menu, but it stands between sentences.
+    assert weights["All of it a link"] < 0
+    assert mt.main_text(f"<form><article>{ARTICLE}</article></form>").split("\n") == LINES
+
+
 def test_minimum_cut_equals_enumeration():
     rng = random.Random(1)
     for _ in range(400):
