@@ -171,11 +171,13 @@ def _aggregated(entries: DataFrame, size: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, d, key, start, data in zip(*(c.to_pylist() for c in batch.columns)):
-                windows = np.frombuffer(data, np.int64)
-                same = [pa.array(np.full(len(windows), v)) for v in (a, d, key)]
-                firsts = pa.array(np.arange(start, start + len(windows)))
-                yield pa.RecordBatch.from_arrays([*same, firsts, pa.array(windows)], [*_names(_ENTRY)[:4], "window"])
+            stretches = batch.column("windows").to_pylist()
+            lengths = np.array([len(s) // 8 for s in stretches], np.int64)
+            windows = np.frombuffer(b"".join(stretches), np.int64)
+            anchor, doc, key, start = (np.repeat(batch.column(c).to_numpy(), lengths) for c in _names(_ENTRY)[:4])
+            within = np.arange(len(windows)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            columns = [anchor, doc, key, start + within, windows]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], [*_names(_ENTRY)[:4], "window"])
 
     single = entries.mapInArrow(run, "anchor long, doc_id long, text_key long, start long, window long")
     least = materialize(single.groupBy("anchor", "window").agg(F.min("doc_id").alias("least")))
