@@ -97,6 +97,32 @@ def test_site_detail_distinct_rows_and_width_cut(spark):
     assert rows[0].pi_name == "L" * 37
 
 
+def test_site_detail_removes_repeats_before_rows_multiply(spark):
+    history, people, facilities, facts = base_tables(spark)
+    history = history.unionByName(frame(spark, "site_history", [
+        ("P1", "S1", 1, "REF-2", 12, dt.datetime(2022, 1, 1), "MC", "N"),
+    ]))
+    facilities = facilities.unionByName(frame(spark, "site_facilities", [("S1", 4, "/-x Clinic", "Y", "Y")]))
+    facts = facts.unionByName(facts)
+    events = frame(spark, "site_events", [
+        event("mc", "S1"), event("mc", "S1"),     # two references, two investigators, one clean name
+        event("xx", "S1", source="XX"),           # no reference, so both registry entries look alike
+        event("none", "S1", source=None),
+        event("visit", "S3", kind="visit", source="IC", visit="V1", etype="SMV"),
+        event("late", "S3", visit="V1"),          # a milestone has no visit, whatever its id says
+    ])
+    detail = sites.site_detail(events, facts, history, people, facilities, LOAD)
+    found = [(r.hrow_id, r.sponsor_ref_site_nbr, r.pi_name, r.visit_mode) for r in detail.collect()]
+    names = ("Li, Bo", "Ruiz, Ana")
+    expected = [("mc", ref, name, None) for ref in ("REF-1", "REF-2") for name in names]
+    expected += [(row, None, name, None) for row in ("xx", "none") for name in names]
+    expected += [("visit", "REF-3", "Lee", "onsite"), ("late", "REF-3", "Lee", None)]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+    # All operators above the join with the references only pass rows on.
+    plan = detail._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan[: plan.index("Join")]
+
+
 def test_replica_keeps_unknown_sites_and_repeats(spark):
     master = frame(spark, "site_master", [
         ("P1", "S1", "N-1", 10, "Ana", "Ruiz", "! Clinic"),
