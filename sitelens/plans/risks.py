@@ -24,27 +24,29 @@ def ratings_during_visits(visit_facts: DataFrame, plan_entities: DataFrame, rati
     """Per visit: how many indicators of its project were rated at any moment of it, and which were red.
 
     A rating holds until the next one of its entity and indicator, whatever that says.
+    Each indicator is one bit of a number, so the ratings that a visit meets are
+    combined where they are found, and a single small row of them moves on.
     """
     visit = ["project_code", "int_site_id", "int_site_visit_id", "visit_start_date", "visit_end_date"]
-    visits = visit_facts.where("visit_start_date <= visit_end_date").select(*visit).distinct()
-    known = rating_history.where(F.col("alt_structure").isin(*rules.INDICATOR_CODES))
+    visits = visit_facts.where("visit_start_date <= visit_end_date").select(*visit)
+    bits = {code: 1 << n for n, code in enumerate(sorted(rules.INDICATOR_CODES))}
+    bit = F.coalesce(*(F.when(F.col("alt_structure") == code, F.lit(b)) for code, b in bits.items()))
+    known = rating_history.where(F.col("alt_structure").isin(*bits))
     held = rating_validity_intervals(known).withColumnRenamed("structure_code", "planning_code")
     ratings = (
         held.join(project_codes(plan_entities), "planning_code")
-        .groupBy("project_code", "alt_structure", "valid_from", "valid_to")
-        .agg(F.coalesce(F.bool_or(F.col("new_value") == "V03"), F.lit(False)).alias("red"))
+        .groupBy("project_code", "valid_from", "valid_to")
+        .agg(F.bit_or(bit).alias("rated"), F.bit_or(F.when(F.col("new_value") == "V03", bit).otherwise(0)).alias("red"))
     )
-    met = join_overlapping(visits, ratings, ["project_code"], ("visit_start_date", "visit_end_date"), ("valid_from", "valid_to"))
-    none = visits.select(*visit, F.lit(None).cast("string").alias("alt_structure"), F.lit(False).alias("red"))
-    # At most 18 indicators gather for a visit.
-    return (
-        none.unionByName(met.select(*visit, "alt_structure", "red"))
-        .groupBy(*visit)
-        .agg(
-            F.count_distinct("alt_structure").alias("rated"),
-            F.sort_array(F.collect_set(F.when(F.col("red"), F.col("alt_structure")))).alias("red_indicators"),
-        )
+    met = join_overlapping(
+        visits.distinct(), ratings, ["project_code"], ("visit_start_date", "visit_end_date"), ("valid_from", "valid_to")
     )
+    none = visits.select(*visit, F.lit(0).alias("rated"), F.lit(0).alias("red"))
+    found = none.unionByName(met.select(*visit, "rated", "red")).groupBy(*visit).agg(
+        F.bit_or("rated").alias("rated"), F.bit_or("red").alias("red")
+    )
+    red = F.array(*(F.when(F.col("red").bitwiseAND(b) != 0, code) for code, b in bits.items()))
+    return found.select(*visit, F.bit_count("rated").cast("long").alias("rated"), F.array_compact(red).alias("red_indicators"))
 
 
 def red_rating_comments(

@@ -55,6 +55,12 @@ def test_ratings_during_visits(run):
     assert any(red for _, red in expected.values())
 
 
+def test_ratings_of_visits_are_combined_before_they_move(run):
+    found = risks.run_ratings_during_visits(run.spark, run.root)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan[: plan.index("Union")].count("Exchange") == 1
+
+
 def test_spans_meet_states_as_in_a_nested_loop(spark):
     day = lambda n: None if n is None else dt.datetime(2026, 1, 1) + dt.timedelta(days=n)
     spans = [("k", i, day(i * 7 % 90), day(i * 7 % 90 + i % 4 * 9)) for i in range(60)] + [("k", 60, day(5), None), ("k", 61, day(5), day(4))]
